@@ -1,6 +1,6 @@
 """Where jobs write, and how they write without losing or doubling rows.
 
-Outputs go under one root folder: the session setting `spendcast.output.dir`,
+Outputs go under one root folder: the session setting `spark.spendcast.output.dir`,
 else a `spendcast` folder in the cluster's shared `spark.checkpoint.dir`.  Only
 a local session with neither set gets a fresh private folder, because a
 machine-local folder is useless to executors on other hosts.
@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "spendcast.output.dir"
+OUTPUT_CONF = "spark.spendcast.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 

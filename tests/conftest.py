@@ -20,7 +20,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("spendcast.output.dir", f"{scratch}/out")
+        .config("spark.spendcast.output.dir", f"{scratch}/out")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
