@@ -54,11 +54,14 @@ def ordered_scan(
         within_cols.append((F.row_number().over(w) == 1).alias("_first_in_bucket"))
     within = data.select("*", *within_cols)
 
-    summary_aggs = [F.sum(expr).alias(f"_tot_{name}") for name, expr in sums.items()]
+    # Bucket summaries come from the windowed rows themselves: the running sum
+    # on a bucket's last row is the bucket total, so the input is read once.
+    last_key = F.struct(*order_cols)
+    summary_aggs = [F.max_by(F.col(f"_run_{name}"), last_key).alias(f"_tot_{name}") for name in sums]
     if previous:
         last_row = F.struct(*[expr.alias(name) for name, expr in previous.items()])
-        summary_aggs.append(F.max_by(last_row, F.struct(*order_cols)).alias("_last"))
-    summary = data.groupBy(*keys, _BUCKET).agg(*summary_aggs)
+        summary_aggs.append(F.max_by(last_row, last_key).alias("_last"))
+    summary = within.groupBy(*keys, _BUCKET).agg(*summary_aggs)
     wb = Window.partitionBy(*keys).orderBy(_BUCKET)
     carried = [
         F.sum(f"_tot_{name}").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_off_{name}")
