@@ -81,3 +81,16 @@ def sample_skew(x: Column) -> Column:
 def tenure_months(first_month: Column, year_month: str) -> Column:
     """Days from a first-of-month date to the first day of `year_month`, per 30.4375-day month."""
     return F.datediff(month_start_date(year_month), first_month) / F.lit(DAYS_PER_MONTH)
+
+
+def line_order_key(ts: Column, line_id: Column) -> Column:
+    """One exact, sortable DECIMAL(38,0) for the line order (order time, then line_id).
+
+    Microseconds since 1970 times 10^20 plus line_id shifted to be
+    non-negative.  Unlike a struct, a decimal ordering key keeps `min_by` and
+    `max_by` on Spark's hash aggregation path instead of a sort-based one.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, ts).cast("decimal(20,0)")
+    shifted = line_id.cast("decimal(20,0)") + F.lit(str(2**63)).cast("decimal(20,0)")
+    return (micros * F.lit(str(10**20)).cast("decimal(21,0)") + shifted).cast("decimal(38,0)")

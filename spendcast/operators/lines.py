@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import epoch_seconds, is_refund, purchase_epoch, refunded, year_month_text
+from spendcast.functions.columns import epoch_seconds, is_refund, line_order_key, purchase_epoch, refunded, year_month_text
 from spendcast.operators.prefix import ordered_scan
 
 LINE_ORDER = ("order_date", "line_id")
 VALUE_COLUMNS = ("total", "quantity", "price")
 
 
+def _line_key() -> F.Column:
+    return line_order_key(F.col("order_date"), F.col("line_id"))
+
+
 def order_day() -> F.Column:
     """The scan bucket: the calendar day of the order, contiguous in line order."""
     return F.col("order_date").cast("date")
@@ -58,7 +62,7 @@ def with_running_sums(lines: DataFrame, key: str) -> DataFrame:
     """Adds cumsum_{total,quantity,price}_by_{key} in (order_date, line_id) order."""
     suffix = _KEY_SUFFIX[key]
     sums = {f"cumsum_{c}_by_{suffix}": F.col(c) for c in VALUE_COLUMNS}
-    return ordered_scan(lines, [key], LINE_ORDER, order_day(), sums=sums)
+    return ordered_scan(lines, [key], LINE_ORDER, order_day(), sums=sums, order_key=_line_key())
 
 
 def running_by(log: DataFrame, key: str) -> DataFrame:
@@ -84,7 +88,9 @@ def with_customer_scan(lines: DataFrame) -> DataFrame:
     sums = {f"cumsum_{c}_by_cust_id": F.col(c) for c in VALUE_COLUMNS}
     sums.update({"refund_total_cumsum": F.col("refund_total"), "refund_quantity_cumsum": F.col("refund_quantity")})
     previous = {"_prev_ts": ts, "_prev_quantity": F.col("quantity"), "_prev_price": F.col("price"), "_prev_total": F.col("total")}
-    scanned = ordered_scan(lines, ["customer_id"], LINE_ORDER, order_day(), sums=sums, previous=previous)
+    scanned = ordered_scan(
+        lines, ["customer_id"], LINE_ORDER, order_day(), sums=sums, previous=previous, order_key=_line_key()
+    )
     scanned = scanned.withColumns(
         {
             "order_ts": ts,

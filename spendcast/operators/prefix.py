@@ -31,6 +31,7 @@ def ordered_scan(
     bucket: Column,
     sums: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    order_key: Column | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and previous-row values per key.
 
@@ -38,7 +39,8 @@ def ordered_scan(
     version of the ordering).  `sums` maps output names to summed
     expressions; `previous` maps output names to expressions whose value on
     the key's previous row (null on the first row) is wanted.  Callers drop
-    rows with a null key first.
+    rows with a null key first.  `order_key`, one sortable column equivalent
+    to `order`, lets the bucket summaries use hash aggregation.
     """
     sums = dict(sums or {})
     previous = dict(previous or {})
@@ -56,19 +58,21 @@ def ordered_scan(
 
     # Bucket summaries come from the windowed rows themselves: the running sum
     # on a bucket's last row is the bucket total, so the input is read once.
-    last_key = F.struct(*order_cols)
+    if order_key is not None:
+        last_key = order_key
+    elif len(order_cols) == 1:
+        last_key = order_cols[0]
+    else:
+        last_key = F.struct(*order_cols)
     summary_aggs = [F.max_by(F.col(f"_run_{name}"), last_key).alias(f"_tot_{name}") for name in sums]
-    if previous:
-        last_row = F.struct(*[expr.alias(name) for name, expr in previous.items()])
-        summary_aggs.append(F.max_by(last_row, last_key).alias("_last"))
+    summary_aggs += [F.max_by(expr, last_key).alias(f"_last_{name}") for name, expr in previous.items()]
     summary = within.groupBy(*keys, _BUCKET).agg(*summary_aggs)
     wb = Window.partitionBy(*keys).orderBy(_BUCKET)
     carried = [
         F.sum(f"_tot_{name}").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_off_{name}")
         for name in sums
     ]
-    if previous:
-        carried.append(F.lag("_last").over(wb).alias("_prev_bucket_last"))
+    carried += [F.lag(f"_last_{name}").over(wb).alias(f"_prev_bucket_{name}") for name in previous]
     summary = summary.select(*keys, _BUCKET, *carried)
 
     joined = within.join(summary, [*keys, _BUCKET], "left")
@@ -79,7 +83,7 @@ def ordered_scan(
         out.append(running.cast(types[f"_run_{name}"]).alias(name))
     for name in previous:
         value = F.when(
-            F.col("_first_in_bucket"), F.col("_prev_bucket_last").getField(name)
+            F.col("_first_in_bucket"), F.col(f"_prev_bucket_{name}")
         ).otherwise(F.col(f"_lag_{name}"))
         out.append(value.cast(types[f"_lag_{name}"]).alias(name))
     return joined.select(*out)

@@ -15,7 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import epoch_seconds, is_refund, month_bucket, purchase_epoch, sample_skew, year_month_text
+from spendcast.functions.columns import (
+    epoch_seconds,
+    is_refund,
+    line_order_key,
+    month_bucket,
+    purchase_epoch,
+    sample_skew,
+    year_month_text,
+)
 
 PROFILE_COLUMNS = ("quantity", "price", "total")
 PROFILE_STATS = ("mean", "max", "min", "sum", "count", "std", "skew")
@@ -130,7 +138,7 @@ def date_extent(log: DataFrame) -> DataFrame:
 def first_last_purchase(history: DataFrame) -> DataFrame:
     """Epoch seconds and purchase epoch on each customer's first and last line."""
     dated = with_customer(history).where(F.col("order_date").isNotNull())
-    key = F.struct("order_date", "line_id")
+    key = line_order_key(F.col("order_date"), F.col("line_id"))
     ts = epoch_seconds(F.col("order_date"))
     plus = purchase_epoch(F.col("order_date"), F.col("total"))
     return dated.groupBy("customer_id").agg(
@@ -200,7 +208,7 @@ WIDE_FEATURES = tuple(f"{col}_{stat}" for col, stats in WIDE_SPEC for stat in st
 
 def wide_profile(enriched: DataFrame) -> DataFrame:
     """The 87 per-customer aggregates of the enriched log, named {column}_{stat}."""
-    order_key = F.struct("order_date", "line_id")
+    order_key = line_order_key(F.col("order_date"), F.col("line_id"))
     aggs = []
     distinct_cols = []
     for col, stats in WIDE_SPEC:

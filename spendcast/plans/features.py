@@ -56,10 +56,15 @@ def basic_snapshot(log: DataFrame, year_month: str, threshold: float = 300) -> D
 
 def basic_feature_tables(log: DataFrame, year_month: str, threshold: float = 300,
                          impute: bool = True, relative_error: float | None = None) -> tuple[DataFrame, DataFrame]:
-    """Train (M-1) and test (M) snapshots of the 25 basic features, median-imputed from train."""
+    """Train (M-1) and test (M) snapshots of the 25 basic features, median-imputed from train.
+
+    The snapshots are checkpointed before the medians are fitted, so fitting
+    and applying the imputation do not rebuild them.
+    """
     train = basic_snapshot(log, shift_month(year_month, -1), threshold)
     test = basic_snapshot(log, year_month, threshold)
     if impute:
+        train, test = checkpointed(train), checkpointed(test)
         train, test = impute_median(train, test, BASIC_FEATURES, relative_error)
     return train, test
 
@@ -95,8 +100,8 @@ def full_feature_tables(log: DataFrame, year_month: str, threshold: float = 300,
     enriched = lines.enriched_log(log.where(before_month(F.col("order_date"), year_month)))
     if checkpoint:
         enriched = checkpointed(enriched)
-    train = full_snapshot(enriched, log, shift_month(year_month, -1), threshold)
-    test = full_snapshot(enriched, log, year_month, threshold)
+    train = checkpointed(full_snapshot(enriched, log, shift_month(year_month, -1), threshold))
+    test = checkpointed(full_snapshot(enriched, log, year_month, threshold))
     train, test = encode_categories(train, test, ["year_month_mode"])
     train = train.withColumn("year_month_mode", F.col("year_month_mode").cast("double"))
     test = test.withColumn("year_month_mode", F.col("year_month_mode").cast("double"))
