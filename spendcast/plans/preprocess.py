@@ -98,7 +98,9 @@ def _interpolator(knots: list[float]):
 
     The average of a forward and a backward linear interpolation: equal to
     plain interpolation between distinct knots, and the midpoint of the
-    positions of a run of equal knots for a value equal to them.
+    positions of a run of equal knots for a value equal to them.  A value
+    equal to the last knot maps to 1 and one equal to the first knot to 0,
+    so the train maximum and minimum land on the ends even when tied.
     """
     q = np.asarray(knots, dtype=float)
     ref = np.linspace(0.0, 1.0, len(q)) if len(q) > 1 else np.array([0.0])
@@ -114,6 +116,8 @@ def _interpolator(knots: list[float]):
         fwd = np.interp(x, q, ref)
         bwd = -np.interp(-x, -q[::-1], -ref[::-1])
         out = np.clip(0.5 * (fwd + bwd), 0.0, 1.0)
+        out[x == q[-1]] = 1.0
+        out[x == q[0]] = 0.0
         out[np.isnan(x)] = np.nan
         return pd.Series(out)
 
