@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.plans.quantiles import exact_quantiles
+
 # A vocabulary larger than this is not brought to the driver.
 MAX_VOCABULARY = 100_000
 
@@ -48,18 +50,16 @@ def encode_categories(train: DataFrame, test: DataFrame, columns: Sequence[str])
 def column_medians(train: DataFrame, columns: Sequence[str], relative_error: float | None = None) -> dict[str, float]:
     """Median of each column's non-null values; 0 for a column with none.
 
-    Exact by default (average of the two middle values for an even count);
-    `relative_error` switches to Spark's approximate percentile.
+    Exact by default (average of the two middle values for an even count),
+    through `quantiles.exact_quantiles`; `relative_error` switches to Spark's
+    approximate percentile.
     """
     if not columns:
         return {}
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        if relative_error is None:
-            aggs.append(F.median(x).alias(c))
-        else:
-            aggs.append(F.percentile_approx(x, 0.5, int(round(1.0 / relative_error))).alias(c))
+    if relative_error is None:
+        found = exact_quantiles(train, {c: [0.5] for c in columns})
+        return {c: (found[c][0] if found[c] else 0.0) for c in columns}
+    aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, int(round(1.0 / relative_error))).alias(c) for c in columns]
     row = train.agg(*aggs).first()
     return {c: (float(row[c]) if row[c] is not None else 0.0) for c in columns}
 
@@ -76,17 +76,16 @@ def quantile_knots(train: DataFrame, columns: Sequence[str], n_quantiles: int =
                    relative_error: float | None = None) -> dict[str, list[float]]:
     """min(n_quantiles, count) evenly spaced train quantiles per column (linear interpolation)."""
     counts = train.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    aggs = []
+    probs = {}
     for c in columns:
         k = min(n_quantiles, int(counts[c]))
-        if k == 0:
-            continue
-        probs = [0.5] if k == 1 else [i / (k - 1) for i in range(k)]
-        x = F.col(c).cast("double")
-        if relative_error is None:
-            aggs.append(F.percentile(x, F.array(*[F.lit(p) for p in probs])).alias(c))
-        else:
-            aggs.append(F.percentile_approx(x, F.array(*[F.lit(p) for p in probs]), int(round(1.0 / relative_error))).alias(c))
+        probs[c] = [] if k == 0 else [0.5] if k == 1 else [i / (k - 1) for i in range(k)]
+    if relative_error is None:
+        return exact_quantiles(train, probs)
+    aggs = [
+        F.percentile_approx(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs[c]]), int(round(1.0 / relative_error))).alias(c)
+        for c in columns if probs[c]
+    ]
     if not aggs:
         return {c: [] for c in columns}
     row = train.agg(*aggs).first().asDict()
