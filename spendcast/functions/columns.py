@@ -34,6 +34,16 @@ def month_bucket(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month")
 
 
+GRAINS = ("year", "quarter", "month", "week", "day")
+
+
+def calendar_bucket(ts: Column, grain: str = "month") -> Column:
+    """First day of the calendar period (year, quarter, month, ISO week or day) of a timestamp."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}")
+    return F.date_trunc(grain, ts).cast("date")
+
+
 def year_month_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 

@@ -265,3 +265,20 @@ def score_reconstructed_oof(spark: SparkSession, data_dir: str, month: str = DEF
     test_r = storage.checkpointed(transforms.replace_by_reconstruction(test, cols, fit, rank))
     return _oof_run(spark, data_dir, "score_reconstructed_oof", train_r, test_r, cols, k, seed, blend="weighted",
                     extra={"rank": str(rank)}, importance=False)
+
+
+SCORERS = ("baseline", "gbt_basic", "oof")
+
+
+def score_customers(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, model: str = "oof",
+                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """End-to-end scoring with a chosen model: the rule baseline, one boosted tree model, or the OOF run."""
+    from spendcast.jobs.labels import score_rule_baseline
+
+    if model == "baseline":
+        return score_rule_baseline(spark, data_dir, month, threshold)
+    if model == "gbt_basic":
+        return score_gbt_basic(spark, data_dir, month, threshold)
+    if model == "oof":
+        return score_oof_default(spark, data_dir, month, threshold)
+    raise ValueError(f"unknown model {model!r}; choose one of {SCORERS}")

@@ -14,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import clamped_ratio, month_bucket, month_start_date, month_start_ts, tenure_months
+from spendcast.functions.columns import (
+    calendar_bucket,
+    clamped_ratio,
+    month_bucket,
+    month_start_date,
+    month_start_ts,
+    tenure_months,
+)
 from spendcast.functions.months import month_range, shift_month
 from spendcast.sources.tables import POSTAGE_CODE
 
@@ -25,16 +32,19 @@ def customer_dated(log: DataFrame) -> DataFrame:
     return log.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
 
 
-def period_totals(log: DataFrame, marker: str | None = None) -> DataFrame:
-    """Sums of total, quantity and price (those present) and the line count per customer and month.
+def period_totals(log: DataFrame, marker: str | None = None, grain: str = "month") -> DataFrame:
+    """Sums of total, quantity and price (those present) and the line count per customer and period.
 
-    With `marker`, also flags months holding a positive line of that product.
+    Periods are calendar months by default; `grain` picks years, quarters,
+    ISO weeks or days.  With `marker`, also flags periods holding a positive
+    line of that product.
     """
     aggs = [F.sum(c).alias(c) for c in ("total", "quantity", "price") if c in log.columns]
     aggs.append(F.count(F.lit(1)).alias("n_lines"))
     if marker is not None:
         aggs.append(F.bool_or((F.col("product_id") == marker) & (F.col("total") > 0)).alias("has_marker"))
-    return customer_dated(log).groupBy("customer_id", month_bucket(F.col("order_date")).alias("period")).agg(*aggs)
+    bucket = month_bucket(F.col("order_date")) if grain == "month" else calendar_bucket(F.col("order_date"), grain)
+    return customer_dated(log).groupBy("customer_id", bucket.alias("period")).agg(*aggs)
 
 
 def known_customers(log: DataFrame, year_month: str) -> DataFrame:
@@ -234,15 +244,18 @@ def stack_snapshots(log: DataFrame, months: Sequence[str]) -> DataFrame:
     )
 
 
-def monthly_panel(history: DataFrame, first_month, last_month) -> DataFrame:
-    """Dense customer x month grid of sums, zero-filled, between two first-of-month dates.
+def monthly_panel(history: DataFrame, first_month, last_month, grain: str = "month") -> DataFrame:
+    """Dense customer x period grid of sums, zero-filled, from `first_month` (the origin) to `last_month`.
 
-    The period list is generated per customer (no cross join); its length is
-    the number of months in the history.
+    Both bounds are first days of periods of the grain.  The period list is
+    generated per customer (no cross join); its length is the number of
+    periods in the history.
     """
-    monthly = period_totals(history)
+    monthly = period_totals(history, grain=grain)
     customers = monthly.select("customer_id").distinct()
-    periods = F.sequence(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    step = {"year": "INTERVAL 1 YEAR", "quarter": "INTERVAL 3 MONTHS", "month": "INTERVAL 1 MONTH",
+            "week": "INTERVAL 7 DAYS", "day": "INTERVAL 1 DAY"}[grain]
+    periods = F.sequence(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"), F.expr(step))
     grid = customers.select("customer_id", F.explode(periods).alias("period"))
     joined = grid.join(monthly, ["customer_id", "period"], "left")
     return joined.select(

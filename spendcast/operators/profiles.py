@@ -95,22 +95,29 @@ def distinct_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, value: str, count: str) -> Column:
-    """The value with the highest count; ties go to the smallest value."""
-    return F.min_by(F.col(value), F.struct((-F.col(count)).alias("neg"), F.col(value).alias("v")))
-
-
 def modal_month(history: DataFrame) -> DataFrame:
-    """Most frequent month of year and year-month among each customer's lines."""
+    """Most frequent month of year and year-month among each customer's lines.
+
+    Ties go to the smallest value.  The choice is a `min_by` over one BIGINT
+    key, -count * 10^6 + YYYYMM (or + month), which orders by count
+    descending, then value, and keeps the aggregate on the hash path.
+    """
     dated = with_customer(history).where(F.col("order_date").isNotNull())
-    by_ym = dated.groupBy("customer_id", year_month_text(F.col("order_date")).alias("year_month")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    by_month = by_ym.groupBy("customer_id", F.substring("year_month", 6, 2).cast("int").alias("month")).agg(
+    by_ym = dated.groupBy(
+        "customer_id",
+        year_month_text(F.col("order_date")).alias("year_month"),
+        (F.year("order_date") * 100 + F.month("order_date")).cast("bigint").alias("yyyymm"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    by_month = by_ym.groupBy("customer_id", (F.col("yyyymm") % 100).cast("int").alias("month")).agg(
         F.sum("n").alias("n")
     )
-    ym_mode = by_ym.groupBy("customer_id").agg(_most_frequent(by_ym, "year_month", "n").alias("year_month_mode"))
-    m_mode = by_month.groupBy("customer_id").agg(_most_frequent(by_month, "month", "n").alias("month_mode"))
+    scale = F.lit(1_000_000).cast("bigint")
+    ym_mode = by_ym.groupBy("customer_id").agg(
+        F.min_by("year_month", -F.col("n") * scale + F.col("yyyymm")).alias("year_month_mode")
+    )
+    m_mode = by_month.groupBy("customer_id").agg(
+        F.min_by("month", -F.col("n") * scale + F.col("month")).alias("month_mode")
+    )
     return m_mode.join(ym_mode, "customer_id").select("customer_id", "month_mode", "year_month_mode")
 
 

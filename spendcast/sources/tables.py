@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -99,6 +100,28 @@ def read_log(
     return distinct_lines(raw)
 
 
+def read_transactions_csv(spark: SparkSession, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """A headered CSV export of the order-line log, read with the declared schema.
+
+    A file without a line_id column gets one from the file name and the row's
+    position within its file, which is stable for a given set of files.
+    """
+    header = spark.read.option("header", "true").csv(path).columns
+    fields = [f for f in ORDER_LINES_SCHEMA.fields if f.name in header]
+    schema = T.StructType([T.StructField(c, next((f.dataType for f in fields if f.name == c), T.StringType())) for c in header])
+    df = (
+        spark.read.option("header", "true").option("escape", '"').option("timestampNTZFormat", timestamp_format)
+        .schema(schema).csv(path)
+    )
+    if "line_id" not in header:
+        position = F.xxhash64(F.col("_metadata.file_path"))
+        df = df.withColumn("line_id", F.abs(position) % F.lit(1 << 20) * F.lit(1 << 40) + F.monotonically_increasing_id() % F.lit(1 << 40))
+    missing = [f.name for f in ORDER_LINES_SCHEMA.fields if f.name not in df.columns]
+    for name in missing:
+        df = df.withColumn(name, F.lit(None).cast(ORDER_LINES_SCHEMA[name].dataType))
+    return df.select(*LOG_COLUMNS)
+
+
 def read_scoring_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCORING_TEMPLATE_SCHEMA).parquet(table_path(data_dir, "scoring_template"))
 

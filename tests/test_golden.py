@@ -149,3 +149,20 @@ def test_auc_matches_pair_count_on_many_groups(spark):
         neg = [p for gg, lab, p in rows if gg == g and lab == 0]
         wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
         assert got[g] == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+def test_weekly_panel_and_csv_reader(spark, golden, tmp_path):
+    import datetime as dt
+
+    from spendcast.sources.tables import read_transactions_csv
+
+    weekly = months.period_totals(golden, grain="week")
+    assert float(weekly.agg(F.sum("total")).first()[0]) == float(golden.where("customer_id IS NOT NULL").agg(F.sum("total")).first()[0])
+    panel = months.monthly_panel(golden.where("customer_id = 3"), dt.date(2011, 1, 1), dt.date(2011, 12, 1), grain="quarter")
+    assert panel.count() == 4
+    path = str(tmp_path / "tx")
+    golden.select("line_id", "order_id", "product_id", "customer_id", "order_date", "quantity", "price", "total").write.option(
+        "header", "true").csv(path)
+    back = read_transactions_csv(spark, path)
+    assert back.count() == len(GOLDEN)
+    assert back.select("line_id", "total").exceptAll(golden.select("line_id", "total")).count() == 0
