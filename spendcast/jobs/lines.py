@@ -11,6 +11,7 @@ from spendcast.jobs.common import LOG_CTE, job_output
 from spendcast.operators import cleaning, filters, lines, quality
 from spendcast.sources import storage
 from spendcast.sources.tables import LOG_COLUMNS, read_log, read_order_lines, read_product_rules, table_path
+from spendcast.streaming.ingest import order_month
 
 # ---------------------------------------------------------------- loading
 
@@ -19,17 +20,26 @@ def load_order_lines(spark: SparkSession, data_dir: str, table: str | None = Non
     """Read the delivered log with its declared schema and append new lines to the log table.
 
     Re-delivered copies collapse to one row per line_id; repeated scans (same
-    content, new line_id) stay.  Only line_ids missing from the table are
-    appended, and a Spark write commits all-or-nothing, so rerunning the job,
-    or resuming it after a stop, never writes a line twice.
+    content, new line_id) stay.  The table is partitioned by order month, and
+    only line_ids missing from the months present in the delivery are
+    appended (copies share their order month, so those partitions are all
+    that is read).  A Spark write commits all-or-nothing, so rerunning the
+    job, or resuming it after a stop, never writes a line twice.
     """
     table = table or job_output(spark, data_dir, "log")
-    delivered = read_order_lines(spark, table_path(data_dir, "order_lines")).dropDuplicates(["line_id"])
+    delivered = order_month(read_order_lines(spark, table_path(data_dir, "order_lines")).dropDuplicates(["line_id"]))
     if storage.table_exists(spark, table):
-        present = spark.read.parquet(table).select("line_id")
-        delivered = delivered.join(present, "line_id", "left_anti")
-    storage.append_table(delivered.select(*LOG_COLUMNS), table)
-    return spark.read.schema(delivered.select(*LOG_COLUMNS).schema).parquet(table)
+        # One value per month of history, so small enough to list.
+        months = [r.order_month for r in delivered.select("order_month").distinct().collect()]
+        present = spark.read.parquet(table).where(F.col("order_month").isin(months)).select("order_month", "line_id")
+        delivered = delivered.join(present, ["order_month", "line_id"], "left_anti")
+    delivered.select(*LOG_COLUMNS, "order_month").write.mode("append").partitionBy("order_month").parquet(table)
+    return read_log_table(spark, table)
+
+
+def read_log_table(spark: SparkSession, table: str) -> DataFrame:
+    """The log table written by load_order_lines: the eleven log columns, one row per line_id."""
+    return spark.read.parquet(table).select(*LOG_COLUMNS)
 
 
 LOAD_ORDER_LINES_SQL = f"WITH {LOG_CTE} SELECT * FROM log"
