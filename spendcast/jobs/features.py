@@ -117,7 +117,7 @@ def approx_quantile_scale(spark: SparkSession, data_dir: str, month: str = DEFAU
     return _scaled(spark, data_dir, month, relative_error)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 def _cut(ym: str) -> str:
     return f"TIMESTAMP '{ym}-01 00:00:00'"
