@@ -131,14 +131,42 @@ def backtest_rule_baseline(spark: SparkSession, data_dir: str, first: str = "201
     """Per month, how well last month's spend ranks that month's labels."""
     scored = months.rule_scores_by_month(_log(spark, data_dir), first, last, threshold)
     auc = metrics.roc_auc(scored, ["year_month"])
-    return auc.select(
+    all_months = spark.createDataFrame([(m,) for m in month_range(first, last)], "year_month string")
+    return all_months.join(auc, "year_month", "left").select(
         "year_month",
-        (F.col("n_pos") + F.col("n_neg")).cast("bigint").alias("n_customers"),
-        F.col("n_pos").alias("n_positive"),
+        F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_customers"),
+        F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_positive"),
         "auc",
     )
 
 
+BACKTEST_RULE_BASELINE_SQL = f"""WITH {LOG_CTE},
+mt AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS period, sum(total) AS total
+       FROM log WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+fm AS (SELECT customer_id, min(period) AS first_period FROM mt GROUP BY 1),
+months AS (SELECT CAST(unnest(generate_series(DATE '2011-01-01', DATE '2011-12-01', INTERVAL 1 MONTH)) AS DATE) AS period),
+v AS (
+  SELECT strftime(m.period, '%Y-%m') AS year_month,
+         CAST(coalesce(cur.total, 0) > 300 AS INTEGER) AS label,
+         CASE WHEN fm.first_period < m.period - INTERVAL 1 MONTH
+              THEN greatest(0.0, least(1.0, CAST(coalesce(prev.total, 0) AS DOUBLE) / 300.0)) ELSE 0.0 END AS probability
+  FROM fm JOIN months m ON m.period > fm.first_period
+  LEFT JOIN mt cur ON cur.customer_id = fm.customer_id AND cur.period = m.period
+  LEFT JOIN mt prev ON prev.customer_id = fm.customer_id AND prev.period = CAST(m.period - INTERVAL 1 MONTH AS DATE)
+),
+c AS (SELECT year_month, probability AS s, count(*) FILTER (WHERE label = 1) AS pos,
+             count(*) FILTER (WHERE label = 0) AS neg FROM v GROUP BY 1, 2),
+r AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY year_month ORDER BY s
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c),
+a AS (SELECT year_month, sum(pos) AS n_pos, sum(neg) AS n_neg,
+             CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                  THEN sum(pos * (below + 0.5 * neg)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+      FROM r GROUP BY 1)
+SELECT strftime(months.period, '%Y-%m') AS year_month, CAST(coalesce(n_pos + n_neg, 0) AS BIGINT) AS n_customers,
+       CAST(coalesce(n_pos, 0) AS BIGINT) AS n_positive, auc
+FROM months LEFT JOIN a ON a.year_month = strftime(months.period, '%Y-%m')"""
+
+
 def score_rule_baseline(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                         threshold: float = DEFAULT_THRESHOLD, write: bool = True) -> DataFrame:
     """Score template customers by last month's spend over the threshold, clamped to [0, 1].
