@@ -193,3 +193,20 @@ SELECT t.customer_id,
               THEN greatest(0.0, least(1.0, CAST(coalesce(f.prev, 0) AS DOUBLE) / 300.0))
             ELSE 0.0 END AS probability
 FROM scoring_template t LEFT JOIN f USING (customer_id)"""
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-month cohort stay active in each later month, and their spend."""
+    return months.cohort_retention(_log(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = f"""WITH {LOG_CTE},
+mt AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS period, sum(total) AS total
+       FROM log WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+fm AS (SELECT customer_id, min(period) AS cohort_month FROM mt GROUP BY 1),
+sz AS (SELECT cohort_month, count(*) AS n_cohort FROM fm GROUP BY 1)
+SELECT fm.cohort_month, mt.period, CAST(date_diff('month', fm.cohort_month, mt.period) AS INTEGER) AS months_since,
+       sz.n_cohort, count(*) AS n_active, count(*) / CAST(sz.n_cohort AS DOUBLE) AS active_share,
+       CAST(sum(mt.total) AS DECIMAL(28,2)) AS active_total
+FROM mt JOIN fm USING (customer_id) JOIN sz USING (cohort_month)
+GROUP BY fm.cohort_month, mt.period, sz.n_cohort"""

@@ -332,3 +332,29 @@ def behaviour_features(history: DataFrame, year_month: str, threshold: float = 3
         .alias("mean_no_spend"),
         F.col("post_score").cast("int").alias("postF"),
     )
+
+
+def cohort_retention(log: DataFrame) -> DataFrame:
+    """Per first-month cohort and later month: cohort size, active customers and their net spend.
+
+    A customer belongs to the cohort of the month of their first line and is
+    active in a month when they have a line in it.  Built from per-customer
+    monthly totals, so the work is one aggregate of the log and two small ones.
+    """
+    monthly = period_totals(log)
+    firsts = monthly.groupBy("customer_id").agg(F.min("period").alias("cohort_month"))
+    sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("n_cohort"))
+    active = (
+        monthly.join(firsts, "customer_id")
+        .groupBy("cohort_month", "period")
+        .agg(F.count(F.lit(1)).alias("n_active"), F.sum("total").cast(MONEY_SUM).alias("active_total"))
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "period",
+        (F.months_between("period", "cohort_month")).cast("int").alias("months_since"),
+        "n_cohort",
+        "n_active",
+        (F.col("n_active") / F.col("n_cohort")).alias("active_share"),
+        "active_total",
+    )
