@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.operators.prefix import ordered_scan
+
 from spendcast.functions.columns import (
     epoch_seconds,
     is_refund,
@@ -156,23 +158,59 @@ def first_last_purchase(history: DataFrame) -> DataFrame:
     )
 
 
+def grouped_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[float], bucket_width: float = 1.0) -> DataFrame:
+    """Exact percentiles of `value` per group, by linear interpolation at position q * (n - 1).
+
+    Equal values collapse to one counted row first (map-side), then a
+    bucketed running count per group (`prefix.ordered_scan`, buckets of
+    `bucket_width` in value) gives every distinct value its rank range, and
+    the two order statistics around each position are picked with hash
+    aggregates.  No task ever holds a whole group; for money with two decimals
+    and a width of 1, a window holds at most 100 distinct values.
+    Returns the group column and p0, p1, ... in the order of `probs`.
+    """
+    x = F.col(value).cast("double")
+    counted = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).groupBy(group, x.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    scanned = ordered_scan(counted, [group], ["_v"], F.floor(F.col("_v") / F.lit(bucket_width)), sums={"_upto": F.col("_n")})
+    sizes = counted.groupBy(group).agg(F.sum("_n").alias("_size"))
+    ranked = scanned.join(sizes, group)
+    first = F.col("_upto") - F.col("_n")
+    aggs = []
+    for i, q in enumerate(probs):
+        pos = F.lit(float(q)) * (F.col("_size") - 1).cast("double")
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            covers = (rank >= first) & (rank < F.col("_upto"))
+            aggs.append(F.max(F.when(covers, F.col("_v"))).alias(f"_{side}{i}"))
+        aggs.append(F.first(pos - F.floor(pos)).alias(f"_frac{i}"))
+    picked = ranked.groupBy(group).agg(*aggs)
+    return picked.select(
+        group,
+        *[
+            (F.col(f"_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"p{i}")
+            for i in range(len(probs))
+        ],
+    )
+
+
 def price_fence(log: DataFrame, lo: float = 0.1, hi: float = 0.9, k: float = 1.5, floor: float = 300.0,
                 relative_error: float | None = None) -> DataFrame:
     """Per customer p10, p90 and the upper fence max(p90 + k(p90 - p10), floor).
 
-    Percentiles interpolate linearly between order statistics.  The exact
-    form buffers each customer's distinct prices (catalog prices repeat, so
-    the buffer stays small even for a hot customer); `relative_error` switches
-    to Spark's approximate percentile with that rank error.
+    Exact by default, through `grouped_percentiles`, which never gathers a
+    customer's prices in one task; `relative_error` switches to Spark's
+    approximate percentile with that rank error.
     """
-    price = F.col("price").cast("double")
     if relative_error is None:
-        pct = F.percentile(price, F.array(F.lit(lo), F.lit(hi)))
+        pct = grouped_percentiles(with_customer(log), "customer_id", "price", [lo, hi])
+        p10, p90 = F.col("p0"), F.col("p1")
     else:
-        pct = F.percentile_approx(price, F.array(F.lit(lo), F.lit(hi)), int(round(1.0 / relative_error)))
-    fences = with_customer(log).groupBy("customer_id").agg(pct.alias("_p"))
-    p10, p90 = F.col("_p")[0].cast("double"), F.col("_p")[1].cast("double")
-    return fences.select(
+        price = F.col("price").cast("double")
+        approx = F.percentile_approx(price, F.array(F.lit(lo), F.lit(hi)), int(round(1.0 / relative_error)))
+        pct = with_customer(log).groupBy("customer_id").agg(approx.alias("_p"))
+        p10, p90 = F.col("_p")[0].cast("double"), F.col("_p")[1].cast("double")
+    return pct.select(
         "customer_id",
         p10.alias("p10"),
         p90.alias("p90"),
