@@ -28,6 +28,70 @@ def order_day() -> F.Column:
     return F.col("order_date").cast("date")
 
 
+SCAN_GROUP_LIMIT = 2_000_000
+"""Most lines one (key, day) scan bucket may hold before it is split further."""
+
+HOT_INSTANT_BROADCAST_ROWS = 100_000
+"""Largest table of oversized instants that is broadcast instead of shuffled."""
+
+
+def largest_day_groups(lines: DataFrame, keys: list[str]) -> dict[str, int]:
+    """Per key, the most lines any one (key, day) group holds, from one pass over the lines.
+
+    Grouping sets count all keys in a single aggregation; null keys are not
+    counted (scans drop them).
+    """
+    dayed = lines.select(*keys, order_day().alias("_day"))
+    counts = dayed.groupingSets([[k, "_day"] for k in keys], *keys, "_day").agg(
+        F.grouping_id().alias("_set"), *[F.count(k).alias(f"_n_{k}") for k in keys]
+    )
+    # grouping_id sets one bit per grouping column left out, first column highest.
+    ids = {k: sum(1 << (len(keys) - j) for j, other in enumerate(keys) if other != k) for k in keys}
+    row = counts.agg(*[F.max(F.when(F.col("_set") == ids[k], F.col(f"_n_{k}"))).alias(k) for k in keys]).first()
+    return {k: row[k] or 0 for k in keys}
+
+
+def scan_levels(
+    lines: DataFrame, key: str, limit: int = SCAN_GROUP_LIMIT, largest: int | None = None
+) -> tuple[DataFrame, list[F.Column]]:
+    """Scan buckets for `key`: the order day, refined where one day of a key is too big.
+
+    A size check counts lines per (key, day) (`largest` passes a count made
+    beforehand).  When no group exceeds `limit`, the day is the only level.
+    Otherwise the levels are day, second and a fine bucket: the exact instant,
+    with the lines of an instant that holds more than `limit` lines cut further
+    into contiguous line_id ranges (a helper column `_split_<key>` is added for
+    that).  Every level stays contiguous in (order_date, line_id) order, so
+    results do not change; only the largest window partition shrinks, even for
+    one order of many lines at one instant.
+    """
+    if largest is None:
+        largest = largest_day_groups(lines, [key])[key]
+    if largest <= limit:
+        return lines, [order_day()]
+
+    hot = (
+        lines.where(F.col(key).isNotNull())
+        .groupBy(key, "order_date")
+        .agg(F.count("*").alias("_n"), F.min("line_id").alias("_lo"), F.max("line_id").alias("_hi"))
+        .where(F.col("_n") > limit)
+    )
+    parts = F.ceil(F.col("_n") / F.lit(limit)).cast("decimal(20,0)")
+    span = F.col("_hi").cast("decimal(20,0)") - F.col("_lo").cast("decimal(20,0)")
+    hot = hot.select(key, "order_date", "_lo", (F.floor(span / parts) + 1).cast("decimal(20,0)").alias("_width"))
+    if hot.count() <= HOT_INSTANT_BROADCAST_ROWS:
+        hot = F.broadcast(hot)
+    split_col = f"_split_{key}"
+    offset = F.col("line_id").cast("decimal(20,0)") - F.col("_lo").cast("decimal(20,0)")
+    split = F.coalesce(F.floor(offset / F.col("_width")), F.lit(0)).cast("decimal(20,0)")
+    marked = lines.join(hot, [key, "order_date"], "left").select(*lines.columns, split.alias(split_col))
+
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("order_date")).cast("decimal(20,0)")
+    fine = (micros * F.lit(str(10**20)).cast("decimal(21,0)") + F.col(split_col)).cast("decimal(38,0)")
+    return marked, [order_day(), F.date_trunc("second", F.col("order_date")), fine]
+
+
 def line_time_fields(log: DataFrame) -> DataFrame:
     """month (1-12), year_month text, epoch seconds and purchase epoch per dated line."""
     return log.where(F.col("order_date").isNotNull()).select(
@@ -58,11 +122,19 @@ def refund_fields(log: DataFrame) -> DataFrame:
 _KEY_SUFFIX = {"customer_id": "cust_id", "product_id": "prod_id", "order_id": "order_id"}
 
 
-def with_running_sums(lines: DataFrame, key: str) -> DataFrame:
-    """Adds cumsum_{total,quantity,price}_by_{key} in (order_date, line_id) order."""
+def with_running_sums(lines: DataFrame, key: str, levels: list[F.Column] | None = None) -> DataFrame:
+    """Adds cumsum_{total,quantity,price}_by_{key} in (order_date, line_id) order.
+
+    `levels` come from `scan_levels` on the same lines; they are planned here
+    when not given.
+    """
     suffix = _KEY_SUFFIX[key]
     sums = {f"cumsum_{c}_by_{suffix}": F.col(c) for c in VALUE_COLUMNS}
-    return ordered_scan(lines, [key], LINE_ORDER, order_day(), sums=sums, order_key=_line_key())
+    prepared = lines
+    if levels is None:
+        prepared, levels = scan_levels(lines, key)
+    scanned = ordered_scan(prepared, [key], LINE_ORDER, levels, sums=sums, order_key=_line_key())
+    return scanned.select(*lines.columns, *sums)
 
 
 def running_by(log: DataFrame, key: str) -> DataFrame:
@@ -77,20 +149,24 @@ def customer_lines(log: DataFrame) -> DataFrame:
     return log.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
 
 
-def with_customer_scan(lines: DataFrame) -> DataFrame:
+def with_customer_scan(lines: DataFrame, levels: list[F.Column] | None = None) -> DataFrame:
     """One ordered scan per customer adding running sums, refunds and deltas.
 
     Adds cumsum_*_by_cust_id, refund_total_cumsum, refund_quantity_cumsum,
     refund_ratio, order_ts, order_ts_plus and the four *_diff columns.
-    Expects the refund fields to be present.
+    Expects the refund fields to be present.  `levels` come from
+    `scan_levels`; they are planned here when not given.
     """
+    columns = lines.columns
+    if levels is None:
+        lines, levels = scan_levels(lines, "customer_id")
     ts = epoch_seconds(F.col("order_date"))
     sums = {f"cumsum_{c}_by_cust_id": F.col(c) for c in VALUE_COLUMNS}
     sums.update({"refund_total_cumsum": F.col("refund_total"), "refund_quantity_cumsum": F.col("refund_quantity")})
     previous = {"_prev_ts": ts, "_prev_quantity": F.col("quantity"), "_prev_price": F.col("price"), "_prev_total": F.col("total")}
     scanned = ordered_scan(
-        lines, ["customer_id"], LINE_ORDER, order_day(), sums=sums, previous=previous, order_key=_line_key()
-    )
+        lines, ["customer_id"], LINE_ORDER, levels, sums=sums, previous=previous, order_key=_line_key()
+    ).select(*columns, *sums, *previous)
     scanned = scanned.withColumns(
         {
             "order_ts": ts,
@@ -153,10 +229,15 @@ def enriched_log(log: DataFrame) -> DataFrame:
     """
     base_cols = ["line_id", "customer_id", "order_id", "product_id", "order_date", *VALUE_COLUMNS]
     dated = log.where(F.col("order_date").isNotNull()).select(*base_cols)
-    by_product = with_running_sums(dated, "product_id")
-    by_order = with_running_sums(by_product, "order_id")
+    # Bucket levels are planned on the plain lines, before any scan runs.
+    largest = largest_day_groups(dated, ["product_id", "order_id", "customer_id"])
+    dated, product_levels = scan_levels(dated, "product_id", largest=largest["product_id"])
+    dated, order_levels = scan_levels(dated, "order_id", largest=largest["order_id"])
+    dated, customer_levels = scan_levels(dated, "customer_id", largest=largest["customer_id"])
+    by_product = with_running_sums(dated, "product_id", product_levels)
+    by_order = with_running_sums(by_product, "order_id", order_levels)
     with_refunds = with_refund_fields(by_order.where(F.col("customer_id").isNotNull()))
-    scanned = with_customer_scan(with_refunds)
+    scanned = with_customer_scan(with_refunds, customer_levels)
     scanned = scanned.withColumns(
         {
             "month": F.month("order_date"),
