@@ -100,8 +100,12 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero special-code amounts and drop price outliers; writes the cleaned log and the dropped ids."""
     log = read_log(spark, data_dir)
     codes = filters.special_codes(read_product_rules(spark, data_dir))
-    cleaned = cleaning.clean_order_lines(log, codes)
-    rejected = cleaning.reject_price_outliers(log).select("line_id")
+    # Zeroing leaves prices alone, so one fenced log (fences computed and the
+    # log de-duplicated once, materialised) feeds both outputs.
+    zeroed = filters.zero_special_products(log, codes)
+    priced = storage.checkpointed(cleaning.with_price_fence(zeroed))
+    cleaned = cleaning.lines_within_fence(priced, log.columns)
+    rejected = cleaning.lines_over_fence(priced).select("line_id")
     out = job_output(spark, data_dir, "clean_order_lines")
     version = storage.run_version()
     storage.write_new(rejected, f"{out}/rejected/v={version}")
