@@ -18,9 +18,14 @@ _MODEL_COLS = ["customer_id", "order_id", "product_id", "order_date", "total", "
 
 
 def model_log(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Log columns the feature tables need, up to the end of the target month."""
+    """Log columns the feature tables need, up to the end of the target month.
+
+    Every snapshot reads the log several times (labels, history, behaviour,
+    modal months, enriched lines), so it is de-duplicated once and
+    materialised in the checkpoint folder instead of being re-shuffled per use.
+    """
     cut = before_month(F.col("order_date"), shift_month(month, 1))
-    return read_log(spark, data_dir, _MODEL_COLS, where=cut)
+    return storage.checkpointed(read_log(spark, data_dir, _MODEL_COLS, where=cut))
 
 
 def basic_feature_table(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,

@@ -38,17 +38,16 @@ HOT_INSTANT_BROADCAST_ROWS = 100_000
 def largest_day_groups(lines: DataFrame, keys: list[str]) -> dict[str, int]:
     """Per key, the most lines any one (key, day) group holds, from one pass over the lines.
 
-    Grouping sets count all keys in a single aggregation; null keys are not
-    counted (scans drop them).
+    Each line is emitted once per key (tagged, key as text), so a single
+    aggregation counts every key; null keys are not counted (scans drop them).
     """
-    dayed = lines.select(*keys, order_day().alias("_day"))
-    counts = dayed.groupingSets([[k, "_day"] for k in keys], *keys, "_day").agg(
-        F.grouping_id().alias("_set"), *[F.count(k).alias(f"_n_{k}") for k in keys]
+    tagged = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("_t"), F.col(k).cast("string").alias("_k")) for i, k in enumerate(keys)])
     )
-    # grouping_id sets one bit per grouping column left out, first column highest.
-    ids = {k: sum(1 << (len(keys) - j) for j, other in enumerate(keys) if other != k) for k in keys}
-    row = counts.agg(*[F.max(F.when(F.col("_set") == ids[k], F.col(f"_n_{k}"))).alias(k) for k in keys]).first()
-    return {k: row[k] or 0 for k in keys}
+    rows = lines.select(order_day().alias("_day"), tagged.alias("_x")).select("_day", "_x._t", "_x._k")
+    counts = rows.where(F.col("_k").isNotNull()).groupBy("_t", "_k", "_day").count()
+    found = {r["_t"]: r["_max"] for r in counts.groupBy("_t").agg(F.max("count").alias("_max")).collect()}
+    return {k: found.get(i, 0) for i, k in enumerate(keys)}
 
 
 def scan_levels(
