@@ -55,8 +55,16 @@ def feature_variants(spark: SparkSession, data_dir: str, month: str = DEFAULT_MO
 
     Cleaning needs every line's customer price fence, so this reads all dates.
     """
-    log = read_log(spark, data_dir, _MODEL_COLS)
-    return features.feature_variants(log, month, threshold)
+    return features.feature_variants(variant_log(spark, data_dir), month, threshold)
+
+
+def variant_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model columns of the whole log, de-duplicated once and materialised.
+
+    Variants are derived from it three times, and cleaning needs every line's
+    customer price fence, so it covers all dates.
+    """
+    return storage.checkpointed(read_log(spark, data_dir, _MODEL_COLS))
 
 
 def _snapshots(spark: SparkSession, data_dir: str, month: str, build):

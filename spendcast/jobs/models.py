@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spendcast import DEFAULT_MONTH, DEFAULT_SEED, DEFAULT_THRESHOLD
 from spendcast.jobs.common import job_output
-from spendcast.jobs.features import model_log
-from spendcast.plans import features, metrics, models, preprocess, splits, transforms
+from spendcast.jobs.features import model_log, variant_log
+from spendcast.plans import experiments, features, metrics, models, preprocess, splits, transforms
 from spendcast.sources import storage
 from spendcast.sources.tables import read_scoring_template
 
@@ -282,3 +282,23 @@ def score_customers(spark: SparkSession, data_dir: str, month: str = DEFAULT_MON
     if model == "oof":
         return score_oof_default(spark, data_dir, month, threshold)
     raise ValueError(f"unknown model {model!r}; choose one of {SCORERS}")
+
+
+def score_variant_oof(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
+                      threshold: float = DEFAULT_THRESHOLD, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Which log makes the better model: out-of-fold boosted trees on each variant's full features.
+
+    Fits the default run's model on the raw, positive-only and cleaned feature
+    tables, keeps every variant's fold scores, appends one runs-table record
+    per variant and returns, per variant, the mean of per-fold AUCs, the pooled
+    out-of-fold AUC and the fold count.
+    """
+    scores = experiments.variant_oof_scores(variant_log(spark, data_dir), month, threshold, k=k, seed=seed)
+    version = storage.run_version()
+    out = job_output(spark, data_dir, "score_variant_oof")
+    oof = storage.write_new(scores, f"{out}/fold_scores/v={version}")
+    valid = oof.where(F.col("split") == "valid")
+    runs = valid.withColumn("run_name", F.concat(F.lit("score_variant_oof/"), F.col("variant")))
+    record = metrics.run_record(runs, extra_params={"k": str(k), "seed": str(seed)}).withColumn("version", F.lit(version))
+    storage.append_table(record, job_output(spark, data_dir, "runs"))
+    return metrics.cv_summary(valid, run_col="variant")
