@@ -218,21 +218,22 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enriched_log(log: DataFrame) -> DataFrame:
+def enriched_log(log: DataFrame, scan_limit: int = SCAN_GROUP_LIMIT) -> DataFrame:
     """The log plus its 23 derived columns, for lines with a customer and a date.
 
     Product and order running sums count every dated line, guest checkouts
     included; the customer scan then keeps lines with a customer.  Scans run
     product first, order second and customer last, so the per-customer
-    aggregates that follow start from customer-keyed data.
+    aggregates that follow start from customer-keyed data.  `scan_limit` is
+    the largest (key, day) group a scan keeps in one window partition.
     """
     base_cols = ["line_id", "customer_id", "order_id", "product_id", "order_date", *VALUE_COLUMNS]
     dated = log.where(F.col("order_date").isNotNull()).select(*base_cols)
     # Bucket levels are planned on the plain lines, before any scan runs.
     largest = largest_day_groups(dated, ["product_id", "order_id", "customer_id"])
-    dated, product_levels = scan_levels(dated, "product_id", largest=largest["product_id"])
-    dated, order_levels = scan_levels(dated, "order_id", largest=largest["order_id"])
-    dated, customer_levels = scan_levels(dated, "customer_id", largest=largest["customer_id"])
+    dated, product_levels = scan_levels(dated, "product_id", scan_limit, largest["product_id"])
+    dated, order_levels = scan_levels(dated, "order_id", scan_limit, largest["order_id"])
+    dated, customer_levels = scan_levels(dated, "customer_id", scan_limit, largest["customer_id"])
     by_product = with_running_sums(dated, "product_id", product_levels)
     by_order = with_running_sums(by_product, "order_id", order_levels)
     with_refunds = with_refund_fields(by_order.where(F.col("customer_id").isNotNull()))

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendcast.operators import lines
+from spendcast.sources.tables import read_log
 from tests.helpers import GOLDEN, log_frame
 
 # Made-up lines: one order of many lines at a single instant (line ids far
@@ -88,3 +89,11 @@ def test_largest_day_groups_matches_per_key_counts(dated):
         per_day = dated.where(F.col(key).isNotNull()).groupBy(key, F.to_date("order_date")).count()
         assert got[key] == per_day.agg(F.max("count")).first()[0]
     assert got["order_id"] == len(HOT_ORDER)
+
+
+def test_enriched_log_on_odd_rows_is_unchanged_by_splitting(spark, odd_dir):
+    log = read_log(spark, odd_dir)
+    split = lines.enriched_log(log, scan_limit=1)
+    plain = lines.enriched_log(log)
+    assert split.columns == plain.columns
+    assert _rows(split) == _rows(plain)
