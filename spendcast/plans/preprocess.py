@@ -22,16 +22,20 @@ from spendcast.plans.quantiles import exact_quantiles
 MAX_VOCABULARY = 100_000
 
 
-def shared_vocabulary(train: DataFrame, test: DataFrame, column: str) -> DataFrame:
-    """Distinct non-null values of a column across both snapshots with 0-based codes in text order."""
+def shared_vocabulary(train: DataFrame, test: DataFrame, column: str, max_size: int = MAX_VOCABULARY) -> DataFrame:
+    """Distinct non-null values of a column across both snapshots with 0-based codes in text order.
+
+    Codes come from one ordered window, which runs in a single task, so the
+    number of values (one per month of history in practice) is checked first.
+    """
     values = (
         train.select(F.col(column).alias("value"))
         .unionByName(test.select(F.col(column).alias("value")))
         .where(F.col("value").isNotNull())
         .distinct()
     )
-    # The vocabulary is small (one value per month of history), so a single
-    # ordered window over it is cheap.
+    if values.limit(max_size + 1).count() > max_size:
+        raise ValueError(f"vocabulary of {column} exceeds {max_size} values")
     return values.select("value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("code"))
 
 
@@ -39,8 +43,6 @@ def encode_categories(train: DataFrame, test: DataFrame, columns: Sequence[str])
     """Replace text columns by their code in the shared sorted vocabulary of both snapshots."""
     for column in columns:
         vocab = shared_vocabulary(train, test, column)
-        if vocab.limit(MAX_VOCABULARY + 1).count() > MAX_VOCABULARY:
-            raise ValueError(f"vocabulary of {column} exceeds {MAX_VOCABULARY} values")
         codes = F.broadcast(vocab.withColumnRenamed("value", column).withColumnRenamed("code", "_code"))
         train = train.join(codes, column, "left").withColumn(column, F.col("_code")).drop("_code")
         test = test.join(codes, column, "left").withColumn(column, F.col("_code")).drop("_code")
