@@ -9,7 +9,6 @@ machine-local folder is useless to executors on other hosts.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -88,8 +87,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise a reused intermediate in the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_scratch() -> str:
-    """A fresh private folder, for local sessions only (tests and examples)."""
-    return tempfile.mkdtemp(prefix="spendcast-", dir=os.environ.get("TMPDIR"))
