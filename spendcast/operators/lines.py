@@ -9,6 +9,9 @@ over many tasks.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,31 +62,45 @@ def scan_levels(
     beforehand).  When no group exceeds `limit`, the day is the only level.
     Otherwise the levels are day, second and a fine bucket: the exact instant,
     with the lines of an instant that holds more than `limit` lines cut further
-    into contiguous line_id ranges (a helper column `_split_<key>` is added for
-    that).  Every level stays contiguous in (order_date, line_id) order, so
-    results do not change; only the largest window partition shrinks, even for
-    one order of many lines at one instant.
+    into contiguous line_id ranges at approximate quantiles of those lines' ids
+    (a helper column `_split_<key>` is added for that).  Every level stays
+    contiguous in (order_date, line_id) order, so results do not change; only
+    the largest window partition shrinks, even for one order of many lines at
+    one instant.
     """
     if largest is None:
         largest = largest_day_groups(lines, [key])[key]
     if largest <= limit:
         return lines, [order_day()]
 
+    # Instants of one key holding more than `limit` lines; at most rows/limit of them.
     hot = (
         lines.where(F.col(key).isNotNull())
         .groupBy(key, "order_date")
-        .agg(F.count("*").alias("_n"), F.min("line_id").alias("_lo"), F.max("line_id").alias("_hi"))
+        .agg(F.count("*").alias("_n"))
         .where(F.col("_n") > limit)
     )
-    parts = F.ceil(F.col("_n") / F.lit(limit)).cast("decimal(20,0)")
-    span = F.col("_hi").cast("decimal(20,0)") - F.col("_lo").cast("decimal(20,0)")
-    hot = hot.select(key, "order_date", "_lo", (F.floor(span / parts) + 1).cast("decimal(20,0)").alias("_width"))
-    if hot.count() <= HOT_INSTANT_BROADCAST_ROWS:
-        hot = F.broadcast(hot)
+    sizes = hot.agg(F.count("*").alias("instants"), F.sum("_n").alias("lines")).first()
     split_col = f"_split_{key}"
-    offset = F.col("line_id").cast("decimal(20,0)") - F.col("_lo").cast("decimal(20,0)")
-    split = F.coalesce(F.floor(offset / F.col("_width")), F.lit(0)).cast("decimal(20,0)")
-    marked = lines.join(hot, [key, "order_date"], "left").select(*lines.columns, split.alias(split_col))
+    if not sizes["lines"]:
+        # A day is too big but no single instant is: day, second and instant suffice.
+        marked = lines.withColumn(split_col, F.lit(0).cast("decimal(20,0)"))
+    else:
+        hot = hot.select(key, "order_date", F.lit(True).alias("_hot"))
+        if sizes["instants"] <= HOT_INSTANT_BROADCAST_ROWS:
+            hot = F.broadcast(hot)
+        flagged = lines.join(hot, [key, "order_date"], "left").withColumn("_lid", F.col("line_id").cast("double"))
+        # Line-id ranges at approximate quantiles of the hot instants' ids: a
+        # range is contiguous in line_id, so the order is kept whatever the cut
+        # points, and the quantiles make the ranges of similar size.
+        # Bucketizer places each line by binary search over the cut points.
+        parts = -(-int(sizes["lines"]) // limit)
+        probs = [i / parts for i in range(1, parts)]
+        cuts = flagged.where(F.col("_hot")).agg(F.percentile_approx("_lid", probs, 10 * parts).alias("c")).first()["c"]
+        splits = [-math.inf, *sorted(set(float(c) for c in cuts or [])), math.inf]
+        bucketizer = Bucketizer(splits=splits, inputCol="_lid", outputCol="_range", handleInvalid="keep")
+        split = F.when(F.col("_hot"), F.col("_range")).otherwise(F.lit(0)).cast("decimal(20,0)")
+        marked = bucketizer.transform(flagged).select(*lines.columns, split.alias(split_col))
 
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("order_date")).cast("decimal(20,0)")

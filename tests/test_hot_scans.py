@@ -97,3 +97,14 @@ def test_enriched_log_on_odd_rows_is_unchanged_by_splitting(spark, odd_dir):
     plain = lines.enriched_log(log)
     assert split.columns == plain.columns
     assert _rows(split) == _rows(plain)
+
+
+def test_hot_instant_is_cut_into_balanced_ranges(dated):
+    prepared, _ = lines.scan_levels(dated, "order_id", limit=3)
+    hot = prepared.where(F.col("order_id") == "300").groupBy("_split_order_id").count().collect()
+    # 12 lines over at least 3 ranges, none holding most of the order, although
+    # the ids spread from -10^15 to 10^15 around a dense cluster.
+    assert len(hot) >= 3
+    assert max(r["count"] for r in hot) <= 6
+    others = prepared.where(F.col("order_id") != "300").select("_split_order_id").distinct().collect()
+    assert [r[0] for r in others] == [0]
