@@ -108,3 +108,13 @@ def test_hot_instant_is_cut_into_balanced_ranges(dated):
     assert max(r["count"] for r in hot) <= 6
     others = prepared.where(F.col("order_id") != "300").select("_split_order_id").distinct().collect()
     assert [r[0] for r in others] == [0]
+
+
+def test_oversized_day_without_oversized_instant(dated):
+    # Customer 7 has 16 lines on one day, at most 12 of them at one instant.
+    customers = lines.with_refund_fields(dated.where(F.col("customer_id").isNotNull()))
+    prepared, levels = lines.scan_levels(customers, "customer_id", limit=12)
+    assert len(levels) == 3
+    assert [r[0] for r in prepared.select("_split_customer_id").distinct().collect()] == [0]
+    split = lines.with_customer_scan(prepared, levels).drop("_split_customer_id")
+    assert _rows(split) == _rows(lines.with_customer_scan(customers))
