@@ -154,8 +154,8 @@ def repeated_lines(df: DataFrame, key: str, text: str = "text", edits: int = EDI
 
     A line goes if an equal line, or one within `edits`, first occurs earlier in
     key and line order; this is judged on the input, not on what is left.  Lines
-    without a visible character stay.  Keys must be unique; rows with a null key
-    or text come back with null flags.
+    without a visible character stay.  Keys must be unique but for repeats of a whole
+    row, which are kept or cut alike; a null key or text has null flags.
     """
     lines = text_lines(df.where(F.col(key).isNotNull()), key, text)
     length = F.length("line")
@@ -172,16 +172,23 @@ def repeated_lines(df: DataFrame, key: str, text: str = "text", edits: int = EDI
     firsts = distinct.select("h1", "h2", "first").join(near, "first", "left")
     judged = hashed.select("id", "at", "h1", "h2").join(firsts, ["h1", "h2"], "left")
     kept = F.col("first").isNull() | (F.col("near").isNull() & (F.col("first") == place))
-    flags = judged.select("id", F.struct("at", kept.alias("kept")).alias("line")).groupBy("id").agg(F.sort_array(F.collect_list("line"))["kept"].alias("kept"))
+    flags = judged.select("id", F.struct("at", kept.alias("kept")).alias("line")).groupBy("id").agg(F.sort_array(F.collect_set("line"))["kept"].alias("kept"))
     return df.select(key).join(flags.withColumnRenamed("id", key), key, "left")
 
 
-def without_repeated_lines(df: DataFrame, key: str, text: str = "text", edits: int = EDITS) -> DataFrame:
-    """`df` with the repeated lines cut from its texts; a text of such lines only becomes empty."""
-    flags = repeated_lines(df, key, text, edits).where(F.col("kept").isNotNull()).select(F.col(key).alias("_id"), F.col("kept").alias("_kept"))
+def without_repeated_lines(df: DataFrame, key: str, text: str = "text", edits: int = EDITS, least_left: float = 0.5) -> DataFrame:
+    """`df` with the repeated lines cut from its texts.
+
+    A text of repeated lines only becomes empty.  One that would keep some lines,
+    but less than `least_left` of its characters, is a changed copy rather than a
+    text with common lines in it: it stays whole, for a comparison of whole texts
+    to judge, as cutting would leave a fragment.  Null texts stay null.
+    """
+    flags = repeated_lines(df, key, text, edits).where(F.col("kept").isNotNull()).distinct().select(F.col(key).alias("_id"), F.col("kept").alias("_kept"))
     lines = F.filter(F.split(text, "\n"), lambda line, at: F.get("_kept", at))
-    marked = df.join(flags, F.col(key) == F.col("_id"), "left")
-    return marked.withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join(lines, "\n"))).select(*df.columns)
+    marked = df.join(flags, F.col(key) == F.col("_id"), "left").withColumn("_left", F.array_join(lines, "\n"))
+    whole = F.col("_kept").isNull() | (F.col("_left").rlike(r"\S") & (F.length("_left") < F.length(text) * least_left))
+    return marked.withColumn(text, F.when(whole, F.col(text)).otherwise(F.col("_left"))).select(*df.columns)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

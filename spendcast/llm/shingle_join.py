@@ -32,6 +32,8 @@ from spendcast.llm.words import mixed, shingle_set, word_hashes
 SPARSE = 1
 #: With more blocks than this, sparse ones are rare enough among texts of that size to stand alone.
 PAIRED_BLOCKS = 1 << 12
+#: Texts that are hashed and sketched at once.
+BATCH_TEXTS = 2000
 #: Shingles that the two parts of a group compared in one task hold, about.
 PART_SHINGLES = 1 << 21
 #: Bits of the sketches that sort out most pairs of a group before their sets are compared.
@@ -97,7 +99,7 @@ def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (batch.iloc[start : start + BATCH_TEXTS] for batch in batches for start in range(0, len(batch), BATCH_TEXTS)):
             sets = list(_shingle_sets(batch["text"], words))
             keys = [block_keys(s, percent) for s in sets]
             ids = batch["id"].to_numpy()
@@ -159,17 +161,21 @@ def _verified_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.repartition(*order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
 
 
-def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 3, percent: int = 90) -> DataFrame:
+def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, percent: int = 80, certain: int = 90) -> DataFrame:
     """`key`, `n_shingles` and `component_id` of every row of `df`.
 
     Two texts link when the Jaccard similarity of their sets of `words`-word
     shingles is at least `percent` / 100; A-Z count as a-z.  `component_id` is the
     smallest key reachable over links.  Texts without words (null, empty or blank)
-    link with nothing; texts shorter than a shingle are one shingle.  `percent`
-    should be 85 or more: below that, blocks get too small to tell texts apart.
+    link with nothing; texts shorter than a shingle are one shingle.
+
+    No link of similarity `certain` / 100 or more is missed.  Between `percent` and
+    `certain` a link is found if the two texts, or others between them, have an
+    equal block, which is likely but for short texts.  `certain` should not be
+    below 90: blocks would hold too few shingles to tell texts apart.
     """
     docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketched = stored(_sketched(docs, words, percent), "sketches")
+    sketched = stored(_sketched(docs, words, max(percent, certain)), "sketches")
 
     # texts with equal sets are one class, named by its smallest key
     same = sketched.where("digest is not null").groupBy("digest").agg(F.min("id").alias("class"))
@@ -197,4 +203,4 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 3, p
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are nine tenths alike."""
-    return similar_texts(table(spark, data_dir, "documents"), "doc_id")
+    return similar_texts(table(spark, data_dir, "documents"), "doc_id", words=3, percent=90)

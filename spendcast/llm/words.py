@@ -46,10 +46,15 @@ def _byte_values(seed: int, lower: bool) -> np.ndarray:
     return values
 
 
-def _piece_hashes(data: bytes, seeds: tuple[int, ...], lower: bool) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=8)
+def _breaks(marks: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(_SPACES + marks))
+
+
+def _piece_hashes(data: bytes, seeds: tuple[int, ...], lower: bool, marks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (one row per seed) and starts of the words of `data`, which ends in white space."""
     codes = np.frombuffer(data, dtype=np.uint8)
-    space = np.isin(codes, list(_SPACES))
+    space = _breaks(marks)[codes]
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     ups, downs = _powers(1 << max(10, (len(codes)).bit_length()))
@@ -60,17 +65,20 @@ def _piece_hashes(data: bytes, seeds: tuple[int, ...], lower: bool) -> tuple[np.
     return out, starts
 
 
-def word_hashes(texts: list[str | None], seeds: tuple[int, ...] = (0,), lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: list[str | None], seeds: tuple[int, ...] = (0,), lower: bool = False, marks: bytes = b""
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, one row per seed, and each text's word count.
 
-    `lower` reads A-Z as a-z and leaves other letters alone.  Null texts have no words.
+    `lower` reads A-Z as a-z and leaves other letters alone; the ASCII characters in
+    `marks` separate words as white space does.  Null texts have no words.
     """
     joined = b"".join((text or "").encode() + b"\n" for text in texts)
     lengths = np.array([len((text or "").encode()) + 1 for text in texts], dtype=np.int64)
     hashes, starts, at = [], [], 0
     while at < len(joined):
         cut = _SPACE.search(joined, min(at + PIECE_BYTES, len(joined) - 1)).end()
-        found, places = _piece_hashes(joined[at:cut], seeds, lower)
+        found, places = _piece_hashes(joined[at:cut], seeds, lower, marks)
         hashes.append(found)
         starts.append(places + at)
         at = cut

@@ -60,7 +60,15 @@ def test_large_group_in_parts(spark, monkeypatch):
     rows = [(None if i == 7 else i, " ".join(rng.choice(["x", "y"]) if rng.random() < 0.02 else w for w in base)) for i in range(8, 260)]
     rows += [(300, None), (301, ""), (302, " \t"), (303, "one"), (304, "ONE"), (305, "one two"), (306, "É a b c"), (307, "é a b c")]
     df = spark.createDataFrame(rows, "id long, text string").withColumnRenamed("id", "key").selectExpr("key", "text", "text as group", "1 as id")
-    assert found(similar_texts(df.repartition(5), "key")) == brute_force(rows, 3, 90)
+    assert found(similar_texts(df.repartition(5), "key", words=3, percent=90)) == brute_force(rows, 3, 90)
+
+
+def test_less_similar_texts_link_too(spark):
+    """Made-up texts of 200 words with one changed: 97 in 103 three-word sets, fewer shared with ten changes."""
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(f"x{i}" if changed and at % (200 // changed) == 7 else w for at, w in enumerate(base))) for i, changed in enumerate([0, 1, 3, 20])]
+    found = {r.key: r.component_id for r in similar_texts(spark.createDataFrame(rows, "key long, text string"), "key").collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 3}
 
 
 def test_no_rows(spark):
