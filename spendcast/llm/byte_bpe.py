@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.common import table
+from spendcast.llm.common import in_small_batches, table
 
 #: How the vocabulary's texts are split before merging; merges never cross a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,7 +101,7 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "
         bpe = _bpe(ranks.value)
         return pd.Series([bpe.encode(t or "").tobytes() for t in texts], dtype=object)
 
-    return df.withColumn(ids, encode(F.col(text)))
+    return in_small_batches(df).withColumn(ids, encode(F.col(text)))
 
 
 def decode_ids(df: DataFrame, rank_file: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -113,7 +113,7 @@ def decode_ids(df: DataFrame, rank_file: str, ids: str = "token_ids", decoded: s
         bpe = _bpe(ranks.value)
         return pd.Series([bpe.decode(np.frombuffer(x or b"", dtype="<u4")) for x in column], dtype=object)
 
-    return df.withColumn(decoded, decode(F.col(ids)))
+    return in_small_batches(df).withColumn(decoded, decode(F.col(ids)))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

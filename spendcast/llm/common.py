@@ -12,6 +12,16 @@ from spendcast.sources.storage import checkpoint_dir
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+#: Texts handed to Python at once.  Rows are whole texts, so Spark's default of 10,000 is a lot.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """`df`, after telling its session to hand Python only a few rows at once."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return df
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.common import table
+from spendcast.llm.common import in_small_batches, table
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 SLICE_CHARS = 500_000
 #: Texts and distinct trigrams that share one matrix of counts.
 SLICE_TEXTS = 256
-SLICE_TRIGRAMS = 1 << 14
+SLICE_TRIGRAMS = 1 << 12
 
 
 @lru_cache(maxsize=None)
@@ -135,7 +135,7 @@ def fit_profiles(df: DataFrame, text: str = "text", language: str = "lang") -> L
         for name, total in sums.items():
             yield pd.DataFrame({"language": name, "place": np.arange(DIMENSIONS), "value": total})
 
-    labelled = df.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
+    labelled = in_small_batches(df).select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     rows = (
         labelled.mapInPandas(bundle, "language string, place int, value double")
         .groupBy("language", "place")
@@ -161,7 +161,7 @@ def identify_language(df: DataFrame, profiles: LanguageProfiles, text: str = "te
         names, scores = profiles.predict(list(texts))
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    found = df.withColumn("_found", predict(F.col(text)))
+    found = in_small_batches(df).withColumn("_found", predict(F.col(text)))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendcast.llm.common import stored, table
+from spendcast.llm.common import in_small_batches, stored, table
 from spendcast.llm.components import connected_components
 from spendcast.llm.words import mixed, shingle_set, word_hashes
 
@@ -32,8 +32,6 @@ from spendcast.llm.words import mixed, shingle_set, word_hashes
 SPARSE = 1
 #: With more blocks than this, sparse ones are rare enough among texts of that size to stand alone.
 PAIRED_BLOCKS = 1 << 12
-#: Texts that are hashed and sketched at once.
-BATCH_TEXTS = 2000
 #: Shingles that the two parts of a group compared in one task hold, about.
 PART_SHINGLES = 1 << 21
 #: Bits of the sketches that sort out most pairs of a group before their sets are compared.
@@ -99,7 +97,7 @@ def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (batch.iloc[start : start + BATCH_TEXTS] for batch in batches for start in range(0, len(batch), BATCH_TEXTS)):
+        for batch in batches:
             sets = list(_shingle_sets(batch["text"], words))
             keys = [block_keys(s, percent) for s in sets]
             ids = batch["id"].to_numpy()
@@ -174,7 +172,7 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
     equal block, which is likely but for short texts.  `certain` should not be
     below 90: blocks would hold too few shingles to tell texts apart.
     """
-    docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    docs = in_small_batches(df).select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketched = stored(_sketched(docs, words, max(percent, certain)), "sketches")
 
     # texts with equal sets are one class, named by its smallest key

@@ -65,3 +65,17 @@ def test_bounds_lose_no_item():
             here = slice(index.start[term], index.start[term + 1])
             scores[index.item[here]] += index.weight[here]
         assert index.retrieve(terms).tolist() == np.flatnonzero(scores >= 1).tolist()
+
+
+def test_most_lost_equals_all_choices():
+    rng = random.Random(4)
+    for _ in range(60):
+        weights = [rng.randint(1, 9) for _ in range(rng.randint(5, 11))]
+        size = len(weights) - decontamination.SHINGLE_WORDS + 1
+        for allowed in range(size):
+            best = 0
+            for gone in range(1 << len(weights)):
+                broken = sum(any(gone >> i & 1 for i in range(at, at + decontamination.SHINGLE_WORDS)) for at in range(size))
+                if broken <= allowed:
+                    best = max(best, sum(w for i, w in enumerate(weights) if gone >> i & 1))
+            assert decontamination.most_lost(np.array(weights, float), allowed) >= best
