@@ -161,7 +161,8 @@ def identify_language(df: DataFrame, profiles: LanguageProfiles, text: str = "te
         names, scores = profiles.predict(list(texts))
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    found = in_small_batches(df).withColumn("_found", predict(F.col(text)))
+    # a filter on the result would otherwise be pushed below it, with a second prediction
+    found = in_small_batches(df).withColumn("_found", predict.asNondeterministic()(F.col(text)))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 

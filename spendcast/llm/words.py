@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Texts are hashed in pieces of about this many bytes, cut between words.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 _SPACES = bytes([0x20, *range(0x09, 0x0E)])
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _STEP = 0x9E3779B97F4A7C15
