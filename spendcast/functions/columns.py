@@ -48,10 +48,24 @@ def year_month_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zone-less time to another, as DECIMAL(20,0).
+
+    Subtracting gives an interval that no session time zone can shift, unlike
+    `timestamp_diff`, which skips or repeats an hour where clocks change.
+    """
+    seconds = (end - start).cast("decimal(20,6)")
+    return (seconds * F.lit("1000000").cast("decimal(7,0)")).cast("decimal(20,0)")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00, reading a zone-less time as UTC."""
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00, reading a zone-less time as UTC."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, ts)
+    return F.floor(epoch_micros(ts) / F.lit("1000000").cast("decimal(7,0)")).cast("bigint")
 
 
 def purchase_epoch(ts: Column, total: Column) -> Column:
@@ -100,7 +114,6 @@ def line_order_key(ts: Column, line_id: Column) -> Column:
     non-negative.  Unlike a struct, a decimal ordering key keeps `min_by` and
     `max_by` on Spark's hash aggregation path instead of a sort-based one.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts).cast("decimal(20,0)")
+    micros = epoch_micros(ts)
     shifted = line_id.cast("decimal(20,0)") + F.lit(str(2**63)).cast("decimal(20,0)")
     return (micros * F.lit(str(10**20)).cast("decimal(21,0)") + shifted).cast("decimal(38,0)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.jobs.common import job_output
+from spendcast.jobs.common import append_runs, job_output
 from spendcast.plans import metrics
 from spendcast.sources import storage
 from spendcast.sources.tables import read_fold_scores, read_scoring_template
@@ -106,9 +106,7 @@ def log_run(spark: SparkSession, data_dir: str, table: str | None = None) -> Dat
     """
     table = table or job_output(spark, data_dir, "runs")
     records = metrics.run_record(_valid(spark, data_dir))
-    batch = storage.run_version()
-    storage.append_table(records.withColumn("logged", F.lit(batch)), table)
-    return spark.read.parquet(table).where(F.col("logged") == batch).drop("logged")
+    return append_runs(spark, records, storage.run_version(), table).drop("version")
 
 
 def attach_predictions(spark: SparkSession, data_dir: str, run_name: str = "gbt_oof_10") -> DataFrame:

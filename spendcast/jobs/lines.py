@@ -99,10 +99,9 @@ FROM d GROUP BY 1
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero special-code amounts and drop price outliers; writes the cleaned log and the dropped ids."""
     log = read_log(spark, data_dir)
-    codes = filters.special_codes(read_product_rules(spark, data_dir))
     # Zeroing leaves prices alone, so one fenced log (fences computed and the
     # log de-duplicated once, materialised) feeds both outputs.
-    zeroed = filters.zero_special_products(log, codes)
+    zeroed = filters.zero_special_products(log)
     priced = storage.checkpointed(cleaning.with_price_fence(zeroed))
     cleaned = cleaning.lines_within_fence(priced, log.columns)
     rejected = cleaning.lines_over_fence(priced).select("line_id")
@@ -151,8 +150,7 @@ WHERE CAST(l.price AS DOUBLE) > f.fence
 
 def zero_special_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line, with total 0.00 on the special stock codes of the product rules."""
-    codes = filters.special_codes(read_product_rules(spark, data_dir))
-    return filters.zero_special_products(read_log(spark, data_dir), codes)
+    return filters.zero_special_products_by_join(read_log(spark, data_dir), read_product_rules(spark, data_dir))
 
 
 ZERO_SPECIAL_PRODUCTS_SQL = f"""

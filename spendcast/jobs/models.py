@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast import DEFAULT_MONTH, DEFAULT_SEED, DEFAULT_THRESHOLD
-from spendcast.jobs.common import job_output
+from spendcast.jobs.common import append_runs, job_output
 from spendcast.jobs.features import model_log, variant_log
 from spendcast.plans import experiments, features, metrics, models, preprocess, splits, transforms
 from spendcast.sources import storage
@@ -147,8 +147,7 @@ def _write_importance(spark, data_dir, run, version, result, cols, k) -> None:
 
 def _log_run(spark, data_dir, run: str, version: str, oof: DataFrame, extra: dict[str, str]) -> None:
     valid = oof.where(F.col("split") == "valid").withColumn("run_name", F.lit(run))
-    record = metrics.run_record(valid, extra_params=extra).withColumn("version", F.lit(version))
-    storage.append_table(record, job_output(spark, data_dir, "runs"))
+    append_runs(spark, metrics.run_record(valid, extra_params=extra), version, job_output(spark, data_dir, "runs"))
 
 
 def score_gbt_basic(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
@@ -219,7 +218,7 @@ def score_neural_oof(spark: SparkSession, data_dir: str, month: str = DEFAULT_MO
             )
         ).alias("metrics"),
     )
-    storage.append_table(record.withColumn("version", F.lit(version)), job_output(spark, data_dir, "runs"))
+    append_runs(spark, record, version, job_output(spark, data_dir, "runs"))
     blended = metrics.geometric_blend(oof.where(F.col("split") == "test"), ["customer_id"])
     return _write_predictions(spark, data_dir, "score_neural_oof", version, _template_scores(spark, data_dir, blended))
 
@@ -299,6 +298,6 @@ def score_variant_oof(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
     oof = storage.write_new(scores, f"{out}/fold_scores/v={version}")
     valid = oof.where(F.col("split") == "valid")
     runs = valid.withColumn("run_name", F.concat(F.lit("score_variant_oof/"), F.col("variant")))
-    record = metrics.run_record(runs, extra_params={"k": str(k), "seed": str(seed)}).withColumn("version", F.lit(version))
-    storage.append_table(record, job_output(spark, data_dir, "runs"))
+    record = metrics.run_record(runs, extra_params={"k": str(k), "seed": str(seed)})
+    append_runs(spark, record, version, job_output(spark, data_dir, "runs"))
     return metrics.cv_summary(valid, run_col="variant")

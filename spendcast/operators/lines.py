@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import epoch_seconds, is_refund, line_order_key, purchase_epoch, refunded, year_month_text
+from spendcast.functions.columns import epoch_micros, epoch_seconds, is_refund, line_order_key, purchase_epoch, refunded, year_month_text
 from spendcast.operators.prefix import ordered_scan
 
 LINE_ORDER = ("order_date", "line_id")
@@ -102,8 +102,7 @@ def scan_levels(
         split = F.when(F.col("_hot"), F.col("_range")).otherwise(F.lit(0)).cast("decimal(20,0)")
         marked = bucketizer.transform(flagged).select(*lines.columns, split.alias(split_col))
 
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("order_date")).cast("decimal(20,0)")
+    micros = epoch_micros(F.col("order_date"))
     fine = (micros * F.lit(str(10**20)).cast("decimal(21,0)") + F.col(split_col)).cast("decimal(38,0)")
     return marked, [order_day(), F.date_trunc("second", F.col("order_date")), fine]
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import is_refund, month_bucket
+from spendcast.functions.columns import is_refund, micros_between, month_bucket
 from spendcast.sources.tables import POSTAGE_CODE, SPECIAL_CODES
 
 QUALITY_CHECKS = (
@@ -46,14 +46,14 @@ def data_quality_report(raw: DataFrame, codes: Sequence[str] = SPECIAL_CODES, ma
         n(F.col("total") != F.col("quantity") * F.col("price")).alias("total_mismatch"),
     )
     both = counts.withColumn("redelivered", F.col("rows") - F.col("_lines"))
-    stacked = F.stack(F.lit(len(QUALITY_CHECKS)), *[x for c in QUALITY_CHECKS for x in (F.lit(c), F.col(c).cast("bigint"))])
+    stacked = F.stack(F.lit(len(QUALITY_CHECKS)), *[x for c in QUALITY_CHECKS for x in (F.lit(c), F.coalesce(F.col(c), F.lit(0)).cast("bigint"))])
     return both.select(stacked.alias("check", "line_count"))
 
 
 def late_line_report(log: DataFrame) -> DataFrame:
     """Per order month: lines, lines over 1 and 30 days late, and the largest delay in whole days."""
     day_us = 86_400 * 1_000_000
-    delay = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("loaded_at"))
+    delay = micros_between(F.col("order_date"), F.col("loaded_at")).cast("bigint")
     dated = log.where(F.col("order_date").isNotNull())
     return dated.groupBy(month_bucket(F.col("order_date")).alias("period")).agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -12,21 +12,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.operators.prefix import ordered_scan
 from spendcast.plans.quantiles import exact_quantiles
 
-# A vocabulary larger than this is not brought to the driver.
-MAX_VOCABULARY = 100_000
 
-
-def shared_vocabulary(train: DataFrame, test: DataFrame, column: str, max_size: int = MAX_VOCABULARY) -> DataFrame:
+def shared_vocabulary(train: DataFrame, test: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values of a column across both snapshots with 0-based codes in text order.
 
-    Codes come from one ordered window, which runs in a single task, so the
-    number of values (one per month of history in practice) is checked first.
+    Values are ranked by their first characters and then within these, so no
+    task orders the whole vocabulary.
     """
     values = (
         train.select(F.col(column).alias("value"))
@@ -34,16 +32,17 @@ def shared_vocabulary(train: DataFrame, test: DataFrame, column: str, max_size:
         .where(F.col("value").isNotNull())
         .distinct()
     )
-    if values.limit(max_size + 1).count() > max_size:
-        raise ValueError(f"vocabulary of {column} exceeds {max_size} values")
-    return values.select("value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("code"))
+    ranked = ordered_scan(
+        values.withColumn("_all", F.lit(1)), ["_all"], ["value"], F.substring("value", 1, 6), sums={"upto": F.lit(1)}
+    )
+    return ranked.select("value", (F.col("upto") - 1).cast("int").alias("code"))
 
 
 def encode_categories(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Replace text columns by their code in the shared sorted vocabulary of both snapshots."""
     for column in columns:
         vocab = shared_vocabulary(train, test, column)
-        codes = F.broadcast(vocab.withColumnRenamed("value", column).withColumnRenamed("code", "_code"))
+        codes = vocab.withColumnRenamed("value", column).withColumnRenamed("code", "_code")
         train = train.join(codes, column, "left").withColumn(column, F.col("_code")).drop("_code")
         test = test.join(codes, column, "left").withColumn(column, F.col("_code")).drop("_code")
     return train, test
@@ -112,7 +111,7 @@ def _interpolator(knots: list[float]):
         if len(q) == 0:
             return pd.Series(np.full(len(x), np.nan))
         if len(q) == 1:
-            out = np.where(np.isnan(x), np.nan, 0.0)
+            out = np.where(np.isnan(x), np.nan, np.where(x > q[0], 1.0, 0.0))
             return pd.Series(out)
         fwd = np.interp(x, q, ref)
         bwd = -np.interp(-x, -q[::-1], -ref[::-1])

@@ -103,9 +103,9 @@ def read_log(
 def read_transactions_csv(spark: SparkSession, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """A headered CSV export of the order-line log, read with the declared schema.
 
-    A file without a line_id column gets one hashed from the file, the
-    split's start and the row's position in the split: unique in practice and
-    stable while the files and the split size stay the same.
+    A file without a line_id column gets one from the split's number and the
+    row's position in the split: unique in one read, and the same in the next
+    while the files and the split size stay the same.
     """
     header = spark.read.option("header", "true").csv(path).columns
     fields = [f for f in ORDER_LINES_SCHEMA.fields if f.name in header]
@@ -115,10 +115,7 @@ def read_transactions_csv(spark: SparkSession, path: str, timestamp_format: str
         .schema(schema).csv(path)
     )
     if "line_id" not in header:
-        df = df.withColumn(
-            "line_id",
-            F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
-        )
+        df = df.withColumn("line_id", F.monotonically_increasing_id())
     missing = [f.name for f in ORDER_LINES_SCHEMA.fields if f.name not in df.columns]
     for name in missing:
         df = df.withColumn(name, F.lit(None).cast(ORDER_LINES_SCHEMA[name].dataType))

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.sources.storage import run_version, table_exists
+from spendcast.sources.storage import run_version
 from spendcast.sources.tables import LOG_COLUMNS, ORDER_LINES_SCHEMA
 
 NO_MONTH = "none"
@@ -32,33 +32,43 @@ def order_month(df: DataFrame) -> DataFrame:
 
 
 def line_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order lines arriving as Parquet files in a folder, read with the declared schema."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Order lines arriving as Parquet files in a folder, read with the declared schema.
+
+    A batch is bounded by files or by bytes, not both.
+    """
     reader = spark.readStream.schema(ORDER_LINES_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(source_dir)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when some attempt of this batch output committed (left its _SUCCESS marker)."""
+def _committed(spark: SparkSession, path: str) -> list[str]:
+    """Attempt folders below a path (which may hold wildcards) that left their _SUCCESS marker."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+    return sorted(str(found.getPath().getParent().toString()) for found in fs.globStatus(pattern) or [])
+
+
+def read_committed(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The rows of one committed attempt of every batch; what a dead attempt left is not read."""
+    one_each = {folder.rsplit("/", 1)[0]: folder for folder in _committed(spark, f"{table}/batch_id=*")}
+    if not one_each:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*one_each.values())
 
 
 def accepted_lines(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Lines of a micro-batch not accepted by an earlier batch, one row per line_id."""
     spark = batch.sparkSession
     lines = order_month(batch.dropDuplicates(["line_id"]))
-    if not table_exists(spark, table):
-        return lines
     # The batch's order months: at most one per month of history.
     months = [r.order_month for r in lines.select("order_month").distinct().collect()]
     earlier = (
-        spark.read.parquet(table)
+        read_committed(spark, table, "line_id bigint, order_month string, batch_id bigint")
         .where(F.col("order_month").isin(months) & (F.col("batch_id") < F.lit(batch_id)))
         .select("order_month", "line_id")
     )
@@ -69,8 +79,8 @@ def write_batch_once(df: DataFrame, path: str, partition_by: str | None = None)
     """Write one batch's output unless an earlier attempt already committed it.
 
     Each attempt writes its own `attempt=<id>` folder, so nothing is ever
-    overwritten; an attempt that died before committing leaves only Spark's
-    hidden temporary files, which readers ignore.
+    overwritten.  An attempt that died while committing may leave some of its
+    files in place, but no _SUCCESS marker, and `read_committed` passes it over.
     """
     if _committed(df.sparkSession, path):
         return
@@ -92,19 +102,18 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 
 
 def ingest(spark: SparkSession, source_dir: str, table: str, checkpoint: str, pattern: str = "*.parquet",
-           max_files_per_trigger: int | None = None, available_now: bool = True):
+           max_files_per_trigger: int | None = None, available_now: bool = True,
+           max_bytes_per_trigger: int | None = None):
     """Append every newly arriving line to the log table, dropping re-delivered copies."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         accepted = accepted_lines(batch, table, batch_id)
         write_batch_once(accepted.select(*LOG_COLUMNS, "order_month"), f"{table}/batch_id={batch_id}", "order_month")
 
-    stream = line_stream(spark, source_dir, pattern, max_files_per_trigger)
+    stream = line_stream(spark, source_dir, pattern, max_files_per_trigger, max_bytes_per_trigger)
     return run_stream(stream, handle, checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The ingested log: the eleven log columns, one row per line_id."""
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], ORDER_LINES_SCHEMA)
-    return spark.read.parquet(table).select(*LOG_COLUMNS)
+    return read_committed(spark, table, ORDER_LINES_SCHEMA).select(*LOG_COLUMNS)
