@@ -57,9 +57,14 @@ def _oof(spark, data_dir, month, threshold, k, seed, learner=None):
 
 
 def oof_predict(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, k: int = 10,
-                seed: int = DEFAULT_SEED, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Out-of-fold boosted-tree scores of the train snapshot plus every fold model's test scores."""
-    return _oof(spark, data_dir, month, threshold, k, seed).scores
+                seed: int = DEFAULT_SEED, threshold: float = DEFAULT_THRESHOLD,
+                early_stopping: float | None = None) -> DataFrame:
+    """Out-of-fold boosted-tree scores of the train snapshot plus every fold model's test scores.
+
+    With `early_stopping`, a fold's trees stop when its held-out loss gains less than that.
+    """
+    learner = models.gbt_learner(models.GBTParams(seed=seed, early_stopping=early_stopping))
+    return _oof(spark, data_dir, month, threshold, k, seed, learner).scores
 
 
 def neural_oof_predict(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, k: int = 10,
