@@ -99,6 +99,20 @@ SELECT run_name, customer_id,
 FROM fs WHERE split = 'test' GROUP BY 1, 2"""
 
 
+def score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and score cut-off, how many customers a campaign would reach and how many spend much."""
+    return metrics.score_cutoffs(_valid(spark, data_dir))
+
+
+SCORE_CUTOFFS_SQL = f"""WITH {_VALID},
+c AS (SELECT DISTINCT run_name, probability AS cutoff FROM v),
+n AS (SELECT c.run_name, c.cutoff, count(*) AS n_selected, count(*) FILTER (WHERE v.label = 1) AS n_hits
+      FROM c JOIN v ON v.run_name = c.run_name AND v.probability >= c.cutoff GROUP BY 1, 2),
+t AS (SELECT run_name, count(*) AS n, nullif(count(*) FILTER (WHERE label = 1), 0) AS hits FROM v GROUP BY 1)
+SELECT run_name, cutoff, n_selected, n_hits, n_hits / n_selected AS precision, n_hits / hits AS recall,
+       (n_hits / n_selected) / (hits / n) AS lift FROM n JOIN t USING (run_name)"""
+
+
 def log_run(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append one record per run (fold count, mean fold AUC, pooled AUC) to the runs table.
 

@@ -96,6 +96,25 @@ LABEL_HISTORY_SQL = f"""WITH {_GRID}
 SELECT customer_id, year_month, total, CAST(total > 300 AS INTEGER) AS label FROM lh"""
 
 
+def label_restatements(spark: SparkSession, data_dir: str, first: str = "2010-01", last: str = "2011-12",
+                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Labels that late lines changed after their month ended, to tell when labels are safe to train on."""
+    return months.label_restatements(read_log(spark, data_dir), first, last, threshold)
+
+
+LABEL_RESTATEMENTS_SQL = f"""WITH {_GRID},
+m AS (SELECT *, CAST(year_month || '-01' AS DATE) AS start FROM lh),
+early AS (
+  SELECT m.*, CASE WHEN EXISTS (SELECT 1 FROM log l WHERE l.customer_id = m.customer_id AND l.order_date < m.start
+                                AND l.loaded_at < m.start + INTERVAL 1 MONTH)
+              THEN coalesce((SELECT sum(l.total) FROM log l WHERE l.customer_id = m.customer_id AND l.order_date >= m.start
+                             AND l.order_date < m.start + INTERVAL 1 MONTH
+                             AND l.loaded_at < m.start + INTERVAL 1 MONTH), 0) END AS early_total FROM m)
+SELECT customer_id, year_month, CAST(early_total AS DECIMAL(28,2)) AS early_total, total,
+       CAST(early_total > 300 AS INTEGER) AS early_label, CAST(total > 300 AS INTEGER) AS label
+FROM early WHERE (early_total > 300) IS DISTINCT FROM (total > 300)"""
+
+
 def monthly_cohort_summary(spark: SparkSession, data_dir: str, first: str = "2010-01", last: str = "2011-12",
                            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per month: cohort size, customers above the threshold, newcomers and cohort spend."""

@@ -358,3 +358,23 @@ def cohort_retention(log: DataFrame) -> DataFrame:
         (F.col("n_active") / F.col("n_cohort")).alias("active_share"),
         "active_total",
     )
+
+
+def label_restatements(log: DataFrame, first: str, last: str, threshold: float = 300) -> DataFrame:
+    """Labels of the month range that differ from what was known when their month ended.
+
+    Early figures use the lines loaded before the month was over.  A customer is in
+    a month's early cohort once some line was ordered before that month and loaded
+    before its end, so one month per customer tells all their early cohorts.
+    """
+    lines = log.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("loaded_at").isNotNull())
+    ordered, loaded = month_bucket(F.col("order_date")), month_bucket(F.col("loaded_at"))
+    known = lines.groupBy("customer_id").agg(F.min(F.greatest(F.add_months(ordered, 1), loaded)).alias("_known"))
+    in_time = lines.where(loaded <= ordered).groupBy("customer_id", F.date_format("order_date", "yyyy-MM").alias("year_month"))
+    early = in_time.agg(F.sum("total").alias("_early"))
+    joined = label_history(log, first, last, threshold).join(known, "customer_id", "left").join(early, ["customer_id", "year_month"], "left")
+    was_known = F.col("_known") <= F.to_date(F.concat("year_month", F.lit("-01")))
+    total = F.when(was_known, F.coalesce("_early", F.lit(0))).cast(MONEY_SUM)
+    both = joined.withColumn("early_total", total).withColumn("early_label", (F.col("early_total") > F.lit(threshold)).cast("int"))
+    changed = both.where(~F.col("early_label").eqNullSafe(F.col("label")))
+    return changed.select("customer_id", "year_month", "early_total", "total", "early_label", "label")

@@ -97,3 +97,21 @@ def run_record(valid: DataFrame, run_col: str = "run_name", extra_params: dict[s
             F.lit("mean_auc"), F.col("mean_fold_auc").cast("double"), F.lit("oof_auc"), F.col("oof_auc").cast("double")
         ).alias("metrics"),
     )
+
+
+def score_cutoffs(valid: DataFrame) -> DataFrame:
+    """Per run and distinct score: the rows at or above it, and how many and what share have label 1."""
+    counts = valid.groupBy("run_name", F.col("probability").alias("cutoff")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("hits")
+    )
+    below = ordered_scan(counts, ["run_name"], ["cutoff"], F.floor(F.col("cutoff") * 1024), sums={"n_upto": F.col("n"), "hits_upto": F.col("hits")})
+    totals = counts.groupBy("run_name").agg(F.sum("n").alias("rows"), F.sum("hits").alias("positives"))
+    found = below.join(totals, "run_name").withColumns(
+        {"n_selected": F.col("rows") - F.col("n_upto") + F.col("n"), "n_hits": F.col("positives") - F.col("hits_upto") + F.col("hits")}
+    )
+    precision, known = F.col("n_hits") / F.col("n_selected"), F.col("positives") > 0
+    return found.select(
+        "run_name", "cutoff", "n_selected", "n_hits", precision.alias("precision"),
+        F.when(known, F.col("n_hits") / F.col("positives")).alias("recall"),
+        F.when(known, precision / (F.col("positives") / F.col("rows"))).alias("lift"),
+    )
