@@ -32,6 +32,10 @@ from spendcast.llm.words import mixed, shingle_set, word_hashes
 SPARSE = 1
 #: With more blocks than this, sparse ones are rare enough among texts of that size to stand alone.
 PAIRED_BLOCKS = 1 << 12
+#: Below the certain similarity, texts meet in this many blocks of up to so many shingles.
+LIKELY_BLOCKS, LIKELY_SHINGLES = 96, 18
+#: Such a block counts only with this many shingles or more.
+LIKELY_LEAST = 3
 #: Shingles that the two parts of a group compared in one task hold, about.
 PART_SHINGLES = 1 << 21
 #: Bits of the sketches that sort out most pairs of a group before their sets are compared.
@@ -83,13 +87,39 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else shingles[:0]
 
 
+def likely_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two sets very likely share one if their similarity reaches `percent`.
+
+    The blocks hold more shingles than the pigeonhole rule allows, so they tell
+    texts apart also where `percent` is low.  Small sets are dealt into blocks
+    several times over, and large ones use some of their blocks only, so every set
+    has the same number of chances.
+    """
+    band, after, second = size_band(len(shingles), percent)
+    keys = [shingles[:0]]
+    for number, beyond in ((band, second), (band - 1, after)):
+        if number < 0 or not len(shingles):
+            continue
+        blocks = beyond // LIKELY_SHINGLES + 2
+        turns = np.arange(-(-LIKELY_BLOCKS // blocks), dtype=np.uint64)[:, None]
+        dealt = mixed(shingles ^ mixed(turns + np.uint64(1)))
+        block = (dealt >> np.uint64(32)) % np.uint64(blocks) + turns * np.uint64(blocks)
+        used = block < LIKELY_BLOCKS
+        dealt, block = dealt[used], block[used].astype(np.int64)
+        bits = np.zeros(LIKELY_BLOCKS, dtype=np.uint64)
+        np.bitwise_xor.at(bits, block, np.uint64(1) << (dealt & np.uint64(63)))
+        names = np.arange(LIKELY_BLOCKS, dtype=np.uint64) + np.uint64((number << 40) + (1 << 32))
+        keys.append(mixed(bits ^ mixed(names))[np.bincount(block, minlength=LIKELY_BLOCKS) >= LIKELY_LEAST])
+    return np.concatenate(keys)
+
+
 def _shingle_sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
     hashes, counts = word_hashes(list(texts), lower=True)
     for end, count in zip(np.cumsum(counts), counts):
         yield shingle_set(hashes[0][end - count : end], words)
 
 
-def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _sketched(docs: DataFrame, words: int, percent: int, certain: int) -> DataFrame:
     """Per text its set size, a digest of its set, block keys, and texts known to share a key.
 
     Of the texts of one batch that share a key, the first alone keeps it and the
@@ -99,7 +129,9 @@ def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(_shingle_sets(batch["text"], words))
-            keys = [block_keys(s, percent) for s in sets]
+            keys = [block_keys(s, max(percent, certain)) for s in sets]
+            if percent < certain:
+                keys = [np.concatenate([k, likely_keys(s, percent)]) for k, s in zip(keys, sets)]
             ids = batch["id"].to_numpy()
             owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             _, first, place = np.unique(np.concatenate([*keys, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True)
@@ -167,13 +199,14 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
     smallest key reachable over links.  Texts without words (null, empty or blank)
     link with nothing; texts shorter than a shingle are one shingle.
 
-    No link of similarity `certain` / 100 or more is missed.  Between `percent` and
-    `certain` a link is found if the two texts, or others between them, have an
-    equal block, which is likely but for short texts.  `certain` should not be
-    below 90: blocks would hold too few shingles to tell texts apart.
+    No link of similarity `certain` / 100 or more is missed.  Down to `percent` two
+    texts are compared if they, or others between them, have an equal block of a
+    second, coarser kind: about one pair in a hundred is missed at `percent` itself,
+    none in a thousand from a few hundredths above.  `certain` should not be below
+    90: its blocks would hold too few shingles to tell texts apart.
     """
     docs = in_small_batches(df).select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketched = stored(_sketched(docs, words, max(percent, certain)), "sketches")
+    sketched = stored(_sketched(docs, words, percent, certain), "sketches")
 
     # texts with equal sets are one class, named by its smallest key
     same = sketched.where("digest is not null").groupBy("digest").agg(F.min("id").alias("class"))

@@ -6,7 +6,7 @@ import pytest
 
 from spendcast.llm import shingle_join
 from spendcast.llm.common import WORD_PATTERN
-from spendcast.llm.shingle_join import block_keys, document_groups, similar_texts
+from spendcast.llm.shingle_join import block_keys, document_groups, likely_keys, similar_texts
 
 
 def brute_force(rows, words, percent):
@@ -47,6 +47,27 @@ def test_similar_sets_share_a_key(percent):
             assert set(block_keys(np.unique(base), percent).tolist()) & set(block_keys(np.unique(other), percent).tolist())
 
 
+@pytest.mark.parametrize("size", [5, 10, 30, 80, 300, 2000])
+def test_less_similar_sets_very_likely_share_a_key(size):
+    """Sets four fifths alike: one holds the other, or each has shingles of its own."""
+    rng, met = np.random.default_rng(3), 0
+    for turn in range(400):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        own = size // 9 if turn % 2 else 0
+        other = np.concatenate([base[own or size // 5 :], rng.integers(0, 1 << 63, own, dtype=np.uint64)])
+        met += bool(set(likely_keys(np.unique(base), 80).tolist()) & set(likely_keys(np.unique(other), 80).tolist()))
+    assert met >= 392
+
+
+def test_shortened_texts_link(spark):
+    """Made-up texts and their first six sevenths, whose sizes alone keep them below nine tenths."""
+    texts = {i: [f"t{i}w{j}" for j in range(30 + 13 * i)] for i in range(40)}
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    rows += [(100 + i, " ".join(words[: len(words) * 6 // 7])) for i, words in texts.items()]
+    groups = {r.key: r.component_id for r in similar_texts(spark.createDataFrame(rows, "key long, text string"), "key").collect()}
+    assert groups == {key: key % 100 for key, _ in rows}
+
+
 def test_groups_equal_brute_force(spark, odd_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()]
     assert found(document_groups(spark, odd_dir)) == brute_force(rows, 3, 90)
