@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spendcast import DEFAULT_MONTH, DEFAULT_THRESHOLD
 from spendcast.functions.columns import before_month
-from spendcast.functions.months import shift_month
+from spendcast.functions.months import month_range, shift_month
 from spendcast.jobs.common import LOG_CTE, job_output
 from spendcast.operators import profiles
-from spendcast.plans import features, preprocess
+from spendcast.plans import drift, features, preprocess
 from spendcast.sources import storage
 from spendcast.sources.tables import read_log
 
@@ -32,7 +32,7 @@ def basic_feature_table(spark: SparkSession, data_dir: str, month: str = DEFAULT
                         threshold: float = DEFAULT_THRESHOLD, write: bool = True) -> DataFrame:
     """Train (M-1) and test (M) snapshots of the 25 basic features with labels, median-imputed.
 
-    Written as a Parquet table partitioned by snapshot month.
+    Written as a new Parquet table.
     """
     train, test = features.basic_feature_tables(model_log(spark, data_dir, month), month, threshold)
     table = features.stacked(train, test)
@@ -49,6 +49,21 @@ def full_feature_table(spark: SparkSession, data_dir: str, month: str = DEFAULT_
     return features.stacked(train, test)
 
 
+def label_history_features(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, n_months: int = 3,
+                           threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Labels and raw features at each of the `n_months` months up to `month`, to train on more than one month."""
+    wanted = month_range(shift_month(month, 1 - n_months), month)
+    return features.feature_history(model_log(spark, data_dir, month), wanted, threshold)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """How far each feature moved from the month before to `month`, to check before scores are trusted."""
+    table = label_history_features(spark, data_dir, month, n_months=2)
+    at = lambda ym: table.where(F.col("year_month") == ym)
+    numeric = [c for c in features.FULL_FEATURES if c != "year_month_mode"]
+    return drift.distribution_distance(at(shift_month(month, -1)), at(month), numeric)
+
+
 def feature_variants(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                      threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The full feature table from the raw, positive-only and cleaned logs, tagged by variant.

@@ -9,6 +9,8 @@ the joins do not re-shuffle the large side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,6 @@ MODE_FEATURES = ("month_mode", "year_month_mode")
 FULL_FEATURES = MODE_FEATURES + profiles.WIDE_FEATURES + BEHAVIOUR_FEATURES
 
 
-def feature_columns(table: DataFrame) -> list[str]:
-    """Model inputs: every column except the key, the month and the label."""
-    return [c for c in table.columns if c not in KEYS and c != "variant"]
-
-
 def _as_double(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in columns})
 
@@ -110,6 +107,17 @@ def full_feature_tables(log: DataFrame, year_month: str, threshold: float = 300,
     return train.select(*KEYS, *FULL_FEATURES), test.select(*KEYS, *FULL_FEATURES)
 
 
+def feature_history(log: DataFrame, year_months: list[str], threshold: float = 300) -> DataFrame:
+    """The 96 features with labels at several months, stacked, as they are before encoding and imputation.
+
+    All snapshots are cut from one enriched log.  Each is materialised, so the
+    plan of the result stays small however many months there are.
+    """
+    enriched = checkpointed(lines.enriched_log(log.where(before_month(F.col("order_date"), max(year_months)))))
+    snapshots = [checkpointed(full_snapshot(enriched, log, month, threshold)) for month in year_months]
+    return reduce(DataFrame.unionByName, snapshots)
+
+
 def stacked(train: DataFrame, test: DataFrame) -> DataFrame:
     return train.unionByName(test)
 
