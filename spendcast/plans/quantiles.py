@@ -1,8 +1,7 @@
 """Exact quantiles of whole columns without gathering a column in one task.
 
 Spark's exact `percentile` merges all of a column's distinct values in one
-task.  That is fine below a size bound, and it is used there.  Above it,
-order statistics are found with distributed steps:
+task.  Here order statistics are found with distributed steps at every size:
 
 1. equal values collapse into (column, value, count) rows, map-side first;
 2. values are cut into ranges of roughly equal size at approximate quantiles
@@ -25,9 +24,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators.prefix import ordered_scan
 
-# Columns with at most this many non-null values use Spark's exact percentile.
-MAX_VALUES_IN_ONE_TASK = 1_000_000
-# Value ranges per column in the distributed path.
+# Value ranges per column.
 RANGES = 1024
 
 
@@ -51,11 +48,8 @@ def order_statistics(df: DataFrame, ranks: Mapping[str, Sequence[int]], ranges:
     columns = [c for c in ranks if ranks[c]]
     if not columns:
         return {c: {} for c in ranks}
-    probs = [i / ranges for i in range(1, ranges)]
-    approx = df.agg(
-        *[F.percentile_approx(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs]), 10 * ranges).alias(c)
-          for c in columns]
-    ).first()
+    probs = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    approx = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 10 * ranges).alias(c) for c in columns]).first()
     splits = []
     for c in columns:
         inner = sorted(set(float(v) for v in (approx[c] or [])))
@@ -83,23 +77,9 @@ def order_statistics(df: DataFrame, ranks: Mapping[str, Sequence[int]], ranges:
     return out
 
 
-def exact_quantiles(df: DataFrame, probs: Mapping[str, Sequence[float]],
-                    max_values_in_one_task: int = MAX_VALUES_IN_ONE_TASK) -> dict[str, list[float]]:
+def exact_quantiles(df: DataFrame, probs: Mapping[str, Sequence[float]]) -> dict[str, list[float]]:
     """Exact interpolated quantiles per column; empty lists for columns without values."""
-    columns = list(probs)
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    small = [c for c in columns if 0 < counts[c] <= max_values_in_one_task and probs[c]]
-    large = [c for c in columns if counts[c] > max_values_in_one_task and probs[c]]
-    out: dict[str, list[float]] = {c: [] for c in columns}
-    if small:
-        row = df.agg(
-            *[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(float(q)) for q in probs[c]])).alias(c) for c in small]
-        ).first()
-        for c in small:
-            out[c] = [float(v) for v in row[c]]
-    if large:
-        ranks = {c: _wanted_ranks(counts[c], probs[c]) for c in large}
-        stats = order_statistics(df, ranks)
-        for c in large:
-            out[c] = [_interpolate(stats[c], counts[c], q) for q in probs[c]]
-    return out
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in probs]).first()
+    ranks = {c: _wanted_ranks(counts[c], probs[c]) for c in probs if counts[c] and probs[c]}
+    stats = order_statistics(df, ranks) if ranks else {}
+    return {c: [_interpolate(stats[c], counts[c], q) for q in probs[c]] if c in ranks else [] for c in probs}

@@ -135,9 +135,8 @@ def test_distributed_exact_quantiles_match_numpy(spark):
     rows = [(float(x), float(y) if i % 10 else None) for i, (x, y) in enumerate(zip(a, b))]
     df = spark.createDataFrame(rows, "a double, b double")
     probs = {"a": [0.0, 0.1, 0.5, 0.9, 1.0], "b": [0.25, 0.5, 0.999]}
-    got = exact_quantiles(df, probs, max_values_in_one_task=0)
+    got = exact_quantiles(df, probs)
     b_vals = np.array([y for x, y in rows if y is not None])
     assert got["a"] == pytest.approx(list(np.percentile(a, [0, 10, 50, 90, 100])), abs=1e-12)
     assert got["b"] == pytest.approx(list(np.percentile(b_vals, [25, 50, 99.9])), abs=1e-12)
-    small = exact_quantiles(df, probs)
-    assert small["a"] == pytest.approx(got["a"]) and small["b"] == pytest.approx(got["b"])
+    assert exact_quantiles(df.where("a is null"), probs) == {"a": [], "b": []}
