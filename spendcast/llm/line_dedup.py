@@ -176,19 +176,16 @@ def repeated_lines(df: DataFrame, key: str, text: str = "text", edits: int = EDI
     return df.select(key).join(flags.withColumnRenamed("id", key), key, "left")
 
 
-def without_repeated_lines(df: DataFrame, key: str, text: str = "text", edits: int = EDITS, least_left: float = 0.5) -> DataFrame:
+def without_repeated_lines(df: DataFrame, key: str, text: str = "text", edits: int = EDITS) -> DataFrame:
     """`df` with the repeated lines cut from its texts.
 
-    A text of repeated lines only becomes empty.  One that would keep some lines,
-    but less than `least_left` of its characters, is a changed copy rather than a
-    text with common lines in it: it stays whole, for a comparison of whole texts
-    to judge, as cutting would leave a fragment.  Null texts stay null.
+    A text of repeated lines only becomes empty, and little is left of a changed
+    copy: to find such copies, compare the texts as they were.  Null texts stay null.
     """
     flags = repeated_lines(df, key, text, edits).where(F.col("kept").isNotNull()).distinct().select(F.col(key).alias("_id"), F.col("kept").alias("_kept"))
-    lines = F.filter(F.split(text, "\n"), lambda line, at: F.get("_kept", at))
-    marked = df.join(flags, F.col(key) == F.col("_id"), "left").withColumn("_left", F.array_join(lines, "\n"))
-    whole = F.col("_kept").isNull() | (F.col("_left").rlike(r"\S") & (F.length("_left") < F.length(text) * least_left))
-    return marked.withColumn(text, F.when(whole, F.col(text)).otherwise(F.col("_left"))).select(*df.columns)
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, at: F.get("_kept", at)), "\n")
+    marked = df.join(flags, F.col(key) == F.col("_id"), "left")
+    return marked.withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(left)).select(*df.columns)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def test_lines_equal_brute_force(spark, edits):
     left = {r.key: r.text for r in without_repeated_lines(df, "key", edits=edits).collect()}
     for key, text in rows:
         cut = text if found[key] is None else "\n".join(x for x, keep in zip(text.split("\n"), found[key]) if keep)
-        assert left[key] == (text if text and cut.strip() and len(cut) < len(text) / 2 else cut)
+        assert left[key] == cut
 
 
 def test_documents(spark, odd_dir):
