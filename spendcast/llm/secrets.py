@@ -26,7 +26,7 @@ STRONG = {
     "hex": (r"[0-9a-f]+", 0, 24),
 }
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
+    "key": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
     "endpoint": (r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?", 0, 1),
 }
 #: Which strong kinds make a weak part worth reporting.
