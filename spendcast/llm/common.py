@@ -31,6 +31,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """Intermediates of one computation, which it removes once nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.made: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write `df` to a new folder in shared storage and read it back."""
+        path = scratch_path(self.spark, name)
+        df.write.option("compression", "zstd").parquet(path)
+        self.made.append((self.spark.read.schema(df.schema).parquet(path), path))
+        return self.made[-1][0]
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete the folders of tables that `store` returned; without any, all of them."""
+        for df, path in [m for m in self.made if not tables or any(m[0] is t for t in tables)]:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            self.made = [m for m in self.made if m[0] is not df]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate once and read it back.
 
