@@ -102,9 +102,9 @@ def sample_skew(x: Column) -> Column:
     ).otherwise(adjusted)
 
 
-def tenure_months(first_month: Column, year_month: str) -> Column:
-    """Days from a first-of-month date to the first day of `year_month`, per 30.4375-day month."""
-    return F.datediff(month_start_date(year_month), first_month) / F.lit(DAYS_PER_MONTH)
+def tenure_months(first_month: Column, month: Column) -> Column:
+    """Days from one first-of-month date to another, per 30.4375-day month."""
+    return F.datediff(month, first_month) / F.lit(DAYS_PER_MONTH)
 
 
 def line_order_key(ts: Column, line_id: Column) -> Column:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendcast import DEFAULT_MONTH
 from spendcast.functions.columns import before_month
 from spendcast.jobs.common import LOG_CTE, job_output
 from spendcast.operators import cleaning, filters, lines, quality
 from spendcast.sources import storage
-from spendcast.sources.tables import LOG_COLUMNS, read_log, read_order_lines, read_product_rules, table_path
+from spendcast.sources.tables import LOG_COLUMNS, ORDER_LINES_SCHEMA, read_log, read_order_lines, read_product_rules, table_path
 from spendcast.streaming.ingest import order_month
 
 # ---------------------------------------------------------------- loading
@@ -31,7 +32,7 @@ def load_order_lines(spark: SparkSession, data_dir: str, table: str | None = Non
     if storage.table_exists(spark, table):
         # One value per month of history, so small enough to list.
         months = [r.order_month for r in delivered.select("order_month").distinct().collect()]
-        present = spark.read.parquet(table).where(F.col("order_month").isin(months)).select("order_month", "line_id")
+        present = read_log_partitions(spark, table).where(F.col("order_month").isin(months)).select("order_month", "line_id")
         delivered = delivered.join(present, ["order_month", "line_id"], "left_anti")
     delivered.select(*LOG_COLUMNS, "order_month").write.mode("append").partitionBy("order_month").parquet(table)
     return read_log_table(spark, table)
@@ -39,7 +40,12 @@ def load_order_lines(spark: SparkSession, data_dir: str, table: str | None = Non
 
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:
     """The log table written by load_order_lines: the eleven log columns, one row per line_id."""
-    return spark.read.parquet(table).select(*LOG_COLUMNS)
+    return read_log_partitions(spark, table).select(*LOG_COLUMNS)
+
+
+def read_log_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """The log table with its partition column; empty where a stopped load committed nothing yet."""
+    return spark.read.schema(T.StructType([*ORDER_LINES_SCHEMA, T.StructField("order_month", T.StringType())])).parquet(table)
 
 
 LOAD_ORDER_LINES_SQL = f"WITH {LOG_CTE} SELECT * FROM log"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import (
@@ -274,7 +274,7 @@ def first_active_month(monthly: DataFrame) -> DataFrame:
 
 def tenure(monthly: DataFrame, year_month: str) -> DataFrame:
     first = first_active_month(monthly)
-    return first.select("customer_id", "first_active", tenure_months(F.col("first_active"), year_month).alias("tenure"))
+    return first.select("customer_id", "first_active", tenure_months(F.col("first_active"), month_start_date(year_month)).alias("tenure"))
 
 
 def behaviour_features(history: DataFrame, year_month: str, threshold: float = 300, marker: str = POSTAGE_CODE) -> DataFrame:
@@ -284,19 +284,26 @@ def behaviour_features(history: DataFrame, year_month: str, threshold: float = 3
     mean_no_spend and postF.  A month with no lines changes none of them, so
     the sparse monthly totals suffice and no dense panel is built.
     """
-    monthly = period_totals(history, marker=marker)
+    return behaviour_before(period_totals(history, marker=marker), month_start_date(year_month), threshold)
+
+
+def behaviour_before(monthly: DataFrame, cut: Column, threshold: float = 300, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """The spend-history features from the monthly totals before `cut`, the first day of a month.
+
+    `monthly` holds only periods before `cut`, which is a literal or one of the `keys`.
+    """
     m = F.col("total")
     t = F.lit(threshold)
     p = F.col("period")
 
     def in_months(lo: int, hi: int):
         """Months M-lo .. M-hi (lo >= hi)."""
-        return (p >= month_start_date(shift_month(year_month, -lo))) & (p <= month_start_date(shift_month(year_month, -hi)))
+        return (p >= F.add_months(cut, -lo)) & (p <= F.add_months(cut, -hi))
 
     def at(k: int):
-        return p == month_start_date(shift_month(year_month, -k))
+        return p == F.add_months(cut, -k)
 
-    agg = monthly.groupBy("customer_id").agg(
+    agg = monthly.groupBy(*keys).agg(
         F.count(F.when(m > 0, 1)).alias("n_pos"),
         F.count(F.when(m > t, 1)).alias("n_high"),
         F.count(F.when(in_months(15, 12) & (m > t), 1)).alias("last_year_high"),
@@ -310,12 +317,12 @@ def behaviour_features(history: DataFrame, year_month: str, threshold: float = 3
             F.when(F.col("has_marker"), F.when(m >= t, 1).when(m > 0, -1).otherwise(0)).otherwise(0)
         ).alias("post_score"),
     )
-    months_active = tenure_months(F.col("first_active"), year_month)
+    months_active = tenure_months(F.col("first_active"), cut)
     last_year = F.col("last_year_high").cast("double")
     recent = F.col("recent_high").cast("double")
     sentinel = F.lit(-1000.0)
     return agg.select(
-        "customer_id",
+        *keys,
         F.coalesce(F.try_divide(F.col("n_high").cast("double"), F.col("n_pos").cast("double")), F.lit(0.0)).alias(
             "over_300_ratio"
         ),

@@ -9,19 +9,17 @@ the joins do not re-shuffle the large side.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import before_month
+from spendcast.functions.columns import before_month, month_bucket, month_start_date
 from spendcast.functions.months import shift_month
 from spendcast.operators import lines, months, profiles
 from spendcast.operators.cleaning import clean_order_lines
 from spendcast.operators.filters import positive_only
 from spendcast.plans.preprocess import encode_categories, impute_median
 from spendcast.sources.storage import checkpointed
-from spendcast.sources.tables import SPECIAL_CODES
+from spendcast.sources.tables import POSTAGE_CODE, SPECIAL_CODES
 
 KEYS = ("customer_id", "year_month", "label")
 
@@ -110,12 +108,29 @@ def full_feature_tables(log: DataFrame, year_month: str, threshold: float = 300,
 def feature_history(log: DataFrame, year_months: list[str], threshold: float = 300) -> DataFrame:
     """The 96 features with labels at several months, stacked, as they are before encoding and imputation.
 
-    All snapshots are cut from one enriched log.  Each is materialised, so the
-    plan of the result stays small however many months there are.
+    Every line counts towards each month after it, so one aggregate by customer and
+    month makes all snapshots, however many there are.
     """
-    enriched = checkpointed(lines.enriched_log(log.where(before_month(F.col("order_date"), max(year_months)))))
-    snapshots = [checkpointed(full_snapshot(enriched, log, month, threshold)) for month in year_months]
-    return reduce(DataFrame.unionByName, snapshots)
+    first, last = min(year_months), max(year_months)
+    cuts = F.array(*[month_start_date(month) for month in sorted(set(year_months))])
+    later = lambda df, month: df.withColumn("_cut", F.explode(F.filter(cuts, lambda cut: cut > month)))
+    # a customer at a month stands in for the customer in the aggregates of a single snapshot
+    at_cut = lambda df: later(df, month_bucket(F.col("order_date"))).withColumn("customer_id", F.struct("customer_id", "_cut"))
+    single = lambda df: df.select(F.col("customer_id._cut").alias("_cut"), F.col("customer_id.customer_id").alias("customer_id"), *df.columns[1:])
+
+    history = months.customer_dated(log.where(before_month(F.col("order_date"), last)))
+    enriched = checkpointed(lines.enriched_log(log.where(before_month(F.col("order_date"), last))))
+    keys = ["customer_id", "_cut"]
+    monthly = later(months.period_totals(history, marker=POSTAGE_CODE), F.col("period"))
+    labels = months.label_history(log, first, last, threshold).withColumn("_cut", F.to_date(F.concat("year_month", F.lit("-01"))))
+    table = (
+        labels.where(F.col("year_month").isin(year_months))
+        .join(single(profiles.modal_month(at_cut(history))), keys, "left")
+        .join(single(profiles.wide_profile(at_cut(enriched))), keys, "left")
+        .join(months.behaviour_before(monthly, F.col("_cut"), threshold, keys), keys, "left")
+    )
+    numeric = [c for c in FULL_FEATURES if c != "year_month_mode"]
+    return checkpointed(_as_double(table.select(*KEYS, *FULL_FEATURES), numeric))
 
 
 def stacked(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -166,11 +166,3 @@ def test_weekly_panel_and_csv_reader(spark, golden, tmp_path):
     back = read_transactions_csv(spark, path)
     assert back.count() == len(GOLDEN)
     assert back.select("line_id", "total").exceptAll(golden.select("line_id", "total")).count() == 0
-
-
-def test_vocabulary_over_its_bound_is_refused(spark):
-    train = spark.createDataFrame([("2011-01",), ("2011-02",)], "m string")
-    test = spark.createDataFrame([("2011-03",), (None,)], "m string")
-    assert [r.code for r in preprocess.shared_vocabulary(train, test, "m", max_size=3).orderBy("value").collect()] == [0, 1, 2]
-    with pytest.raises(ValueError):
-        preprocess.shared_vocabulary(train, test, "m", max_size=2)

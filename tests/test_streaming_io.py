@@ -70,6 +70,12 @@ def test_load_is_idempotent(spark, odd_dir):
     assert once == twice == read_log(spark, odd_dir).count()
 
 
+def test_load_starts_after_a_stop_before_the_first_commit(spark, odd_dir):
+    table = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
+    os.makedirs(os.path.join(table, "_temporary", "0"))
+    assert lines.load_order_lines(spark, odd_dir, table).count() == read_log(spark, odd_dir).count()
+
+
 def test_log_run_appends(spark, sf_dir):
     table = os.path.join(tempfile.mkdtemp(prefix="runs-"), "runs")
     first = evaluation.log_run(spark, sf_dir, table).collect()
