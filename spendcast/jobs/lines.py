@@ -11,7 +11,7 @@ from spendcast.functions.columns import before_month
 from spendcast.jobs.common import LOG_CTE, job_output
 from spendcast.operators import cleaning, filters, lines, quality
 from spendcast.sources import storage
-from spendcast.sources.tables import LOG_COLUMNS, ORDER_LINES_SCHEMA, read_log, read_order_lines, read_product_rules, table_path
+from spendcast.sources.tables import LOG_COLUMNS, ORDER_LINES_SCHEMA, read_csv_export, read_log, read_order_lines, read_product_rules, table_path
 from spendcast.streaming.ingest import order_month
 
 # ---------------------------------------------------------------- loading
@@ -51,6 +51,18 @@ def read_log_partitions(spark: SparkSession, table: str) -> DataFrame:
 LOAD_ORDER_LINES_SQL = f"WITH {LOG_CTE} SELECT * FROM log"
 
 
+def import_csv_log(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Import a CSV export of the log and set unreadable records aside.
+
+    Writes both as tables below `out` and returns the imported lines.  Together they
+    number the records of the export, each with its position there.
+    """
+    accepted, rejected = read_csv_export(spark, path)
+    out, version = out or job_output(spark, path, "import_csv_log"), storage.run_version()
+    storage.write_new(rejected, f"{out}/rejected/v={version}")
+    return storage.write_new(accepted, f"{out}/log/v={version}")
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of delivered rows, re-deliveries and suspicious lines; written as a report table."""
     raw = read_order_lines(spark, table_path(data_dir, "order_lines"))

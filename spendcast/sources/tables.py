@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.sources.csv_records import read_records
+from spendcast.sources.storage import checkpointed
+
 MONEY = T.DecimalType(18, 2)
 
 ORDER_LINES_SCHEMA = T.StructType(
@@ -122,6 +125,33 @@ def read_transactions_csv(spark: SparkSession, path: str, timestamp_format: str
     return df.select(*LOG_COLUMNS)
 
 
+#: Stands for an empty quoted field while a record is parsed, where an unquoted one means null.
+_EMPTY = "\ue000"
+
+
+def read_csv_export(spark: SparkSession, path: str, timestamp_format: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """A headered CSV export of the order-line log: its readable records, and the others.
+
+    Readable records have `row_index`, their place among all records from 0 on, and the
+    columns of the log that the header names, with declared types.  A record with a
+    value of another type, or with too few or too many fields, is set aside with its
+    `row_index` and `record`, the original text.  Unquoted empty fields are null,
+    quoted ones are empty text.
+    """
+    header = spark.read.option("header", "true").option("escape", '"').csv(path).columns
+    known = [name for name in ORDER_LINES_SCHEMA.names if name in header]
+    fields = [ORDER_LINES_SCHEMA[name] if name in known else T.StructField(name, T.StringType()) for name in header]
+    schema = T.StructType([*fields, T.StructField("_unreadable", T.StringType())])
+    options = {"escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": _EMPTY, "columnNameOfCorruptRecord": "_unreadable"}
+    if timestamp_format:
+        options["timestampNTZFormat"] = timestamp_format
+    columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema)
+    parsed = checkpointed(read_records(spark, path).select("row_index", "record", F.from_csv("record", columns, options).alias("_line")))
+    unreadable = F.col("_line").isNull() | F.col("_line._unreadable").isNotNull()
+    value = lambda name: F.when(F.col(f"_line.{name}") == _EMPTY, "").otherwise(F.col(f"_line.{name}")) if schema[name].dataType == T.StringType() else F.col(f"_line.{name}")
+    return parsed.where(~unreadable).select("row_index", *[value(name).alias(name) for name in known]), parsed.where(unreadable).select("row_index", "record")
+
+
 def read_scoring_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCORING_TEMPLATE_SCHEMA).parquet(table_path(data_dir, "scoring_template"))
 
