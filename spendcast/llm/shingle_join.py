@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendcast.llm.common import in_small_batches, stored, table
+from spendcast.llm.common import Scratch, in_small_batches, stored, table
 from spendcast.llm.components import connected_components
 from spendcast.llm.words import mixed, shingle_set, word_hashes
 
@@ -197,7 +197,8 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
     Two texts link when the Jaccard similarity of their sets of `words`-word
     shingles is at least `percent` / 100; A-Z count as a-z.  `component_id` is the
     smallest key reachable over links.  Texts without words (null, empty or blank)
-    link with nothing; texts shorter than a shingle are one shingle.
+    link with nothing; texts shorter than a shingle are one shingle.  Rows without a
+    key are left out.
 
     No link of similarity `certain` / 100 or more is missed.  Down to `percent` two
     texts are compared if they, or others between them, have an equal block of a
@@ -205,8 +206,9 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
     none in a thousand from a few hundredths above.  `certain` should not be below
     90: its blocks would hold too few shingles to tell texts apart.
     """
-    docs = in_small_batches(df).select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketched = stored(_sketched(docs, words, percent, certain), "sketches")
+    docs = in_small_batches(df).select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
+    scratch = Scratch(df.sparkSession)
+    sketched = scratch.store(_sketched(docs, words, percent, certain), "sketches")
 
     # texts with equal sets are one class, named by its smallest key
     same = sketched.where("digest is not null").groupBy("digest").agg(F.min("id").alias("class"))
@@ -216,6 +218,7 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
     shared = sketched.select("id", F.explode("keys").alias("key")).select(F.first("id").over(by_key).alias("a"), F.col("id").alias("b"))
     tied = shared.where("a <> b").union(sketched.select(F.explode("tied").alias("a"), F.col("id").alias("b")))
     groups = connected_components(tied)
+    scratch.remove(sketched)
 
     # one text of each class goes on, if its group holds another class
     firsts = classes.where("id = class").join(groups, F.col("id") == F.col("node")).select("id", "size", F.col("component").alias("group"))

@@ -78,7 +78,7 @@ def test_large_group_in_parts(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "PART_SHINGLES", 4000)
     rng = random.Random(2)
     base = [f"w{i}" for i in range(60)]
-    rows = [(None if i == 7 else i, " ".join(rng.choice(["x", "y"]) if rng.random() < 0.02 else w for w in base)) for i in range(8, 260)]
+    rows = [(i, " ".join(rng.choice(["x", "y"]) if rng.random() < 0.02 else w for w in base)) for i in range(8, 260)]
     rows += [(300, None), (301, ""), (302, " \t"), (303, "one"), (304, "ONE"), (305, "one two"), (306, "É a b c"), (307, "é a b c")]
     df = spark.createDataFrame(rows, "id long, text string").withColumnRenamed("id", "key").selectExpr("key", "text", "text as group", "1 as id")
     assert found(similar_texts(df.repartition(5), "key", words=3, percent=90)) == brute_force(rows, 3, 90)
@@ -92,5 +92,11 @@ def test_less_similar_texts_link_too(spark):
     assert found == {0: 0, 1: 0, 2: 0, 3: 3}
 
 
+def test_rows_without_a_key_tie_nothing_and_cut_nothing(spark):
+    rows = [(9, "the same few words"), (None, "the same few words"), (5, "the same few words")]
+    found = similar_texts(spark.createDataFrame(rows, "key long, text string").coalesce(1), "key").collect()
+    assert {r.key: r.component_id for r in found} == {5: 5, 9: 5} and len(found) == 2
+
+
 def test_no_rows(spark):
     assert similar_texts(spark.createDataFrame([], "key long, text string"), "key").count() == 0
