@@ -31,6 +31,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+def write_scratch(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to a new folder and read it back.
+
+    The shuffle files behind it go at once.  Otherwise they would stay on the
+    executors' disks until the driver happens to collect its garbage.
+    """
+    session, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = session.conf.get(setting)
+    session.conf.set(setting, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        session.conf.set(setting, before)
+    return session.read.schema(df.schema).parquet(path)
+
+
 class Scratch:
     """Intermediates of one computation, which it removes once nothing reads them any more."""
 
@@ -41,8 +57,7 @@ class Scratch:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write `df` to a new folder in shared storage and read it back."""
         path = scratch_path(self.spark, name)
-        df.write.option("compression", "zstd").parquet(path)
-        self.made.append((self.spark.read.schema(df.schema).parquet(path), path))
+        self.made.append((write_scratch(df, path), path))
         return self.made[-1][0]
 
     def remove(self, *tables: DataFrame) -> None:
@@ -59,6 +74,4 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later readers load only the columns they need, a lost executor costs no
     recomputation, and values such as partition numbers stay as first written.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_scratch(df, scratch_path(df.sparkSession, name))

@@ -151,6 +151,20 @@ def _sketched(docs: DataFrame, words: int, percent: int, certain: int) -> DataFr
     return docs.mapInPandas(sketch, "id long, size long, digest binary, keys array<long>, tied array<long>")
 
 
+def _first_holders(sketched: DataFrame) -> DataFrame:
+    """`id`, `holder` and `about`: the first text with a key of text `id`, if that is another one.
+
+    Keys take up as much room as the texts, so they go to the shuffle straight from
+    the sketches.  The rest of a sketch, `about`, travels with one more key that no
+    other text has.
+    """
+    keys = F.posexplode(F.concat("keys", F.array(F.xxhash64("id")))).alias("at", "key")
+    sketches = sketched.select("id", F.struct("size", "digest", "tied").alias("about"), F.size("keys").alias("last"), keys)
+    by_key = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = sketches.select("id", "key", F.when(F.col("at") == F.col("last"), F.col("about")).alias("about"))
+    return held.select("id", F.first("id").over(by_key).alias("holder"), "about").where("holder <> id or about is not null")
+
+
 def _verified_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Exact links inside groups, as forests that keep linked texts connected.
 
@@ -198,7 +212,8 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
     shingles is at least `percent` / 100; A-Z count as a-z.  `component_id` is the
     smallest key reachable over links.  Texts without words (null, empty or blank)
     link with nothing; texts shorter than a shingle are one shingle.  Rows without a
-    key are left out.
+    key are left out.  `df` should give its rows in the same order when a lost task
+    runs again, as files and sorted partitions do.
 
     No link of similarity `certain` / 100 or more is missed.  Down to `percent` two
     texts are compared if they, or others between them, have an equal block of a
@@ -208,17 +223,16 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
     """
     docs = in_small_batches(df).select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
     scratch = Scratch(df.sparkSession)
-    sketched = scratch.store(_sketched(docs, words, percent, certain), "sketches")
+    met = scratch.store(_first_holders(_sketched(docs, words, percent, certain)), "sketches")
+    texts = met.where("about is not null").select("id", "about.*")
 
     # texts with equal sets are one class, named by its smallest key
-    same = sketched.where("digest is not null").groupBy("digest").agg(F.min("id").alias("class"))
-    classes = stored(sketched.select("id", "size", "digest").join(same, "digest", "left").drop("digest"), "classes")
+    same = texts.where("digest is not null").groupBy("digest").agg(F.min("id").alias("class"))
+    classes = stored(texts.select("id", "size", "digest").join(same, "digest", "left").drop("digest"), "classes")
 
-    by_key = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shared = sketched.select("id", F.explode("keys").alias("key")).select(F.first("id").over(by_key).alias("a"), F.col("id").alias("b"))
-    tied = shared.where("a <> b").union(sketched.select(F.explode("tied").alias("a"), F.col("id").alias("b")))
-    groups = connected_components(tied)
-    scratch.remove(sketched)
+    shared = met.where("holder <> id").select(F.col("holder").alias("a"), F.col("id").alias("b"))
+    groups = connected_components(shared.union(texts.select(F.explode("tied").alias("a"), F.col("id").alias("b"))))
+    scratch.remove(met)
 
     # one text of each class goes on, if its group holds another class
     firsts = classes.where("id = class").join(groups, F.col("id") == F.col("node")).select("id", "size", F.col("component").alias("group"))
