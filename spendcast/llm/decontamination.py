@@ -28,8 +28,10 @@ SHINGLE_WORDS = 5
 #: Shares of an item's question shingles and answer words that a leak holds.
 QUESTION_OVERLAP = 0.8
 ANSWER_OVERLAP = 0.5
-#: Shorter items say nothing that other texts do not say by chance.
-LEAST_WORDS = 8
+#: Items of fewer words only leak as a whole: all their words in one unbroken run.
+SHORT_WORDS = 8
+#: A word or two are said everywhere, so items of fewer words than this leak nowhere.
+LEAST_WORDS = 3
 BLOCK_ITEMS = 8
 #: Items of one index; a table of its terms and blocks fits into memory with ease.
 INDEX_ITEMS = 512
@@ -81,13 +83,14 @@ def most_lost(weights: np.ndarray, shingles: int) -> float:
 class ItemIndex:
     """Inverted index of items of similar length, with weights by term and by term and block.
 
-    Of each item it takes the words, the question's shingles, the answer's distinct
-    words and the answer's length.
+    Of each item it takes the words, the question's shingles and their length, the
+    answer's distinct words and the answer's length.
     """
 
     ids: list[int]
     words: list[np.ndarray]
     questions: list[np.ndarray]
+    runs: list[int]
     answers: list[np.ndarray]
     told: list[int]
     rarity: dict[int, float]
@@ -111,7 +114,7 @@ class ItemIndex:
             asked = words[: len(words) - self.told[item]]
             missing = int(len(question) * (1 - QUESTION_OVERLAP) + 1e-9)
             repeats = len(question) < len(asked) - SHINGLE_WORDS + 1
-            gone = np.sort(each)[len(each) - missing * SHINGLE_WORDS :].sum() if repeats else most_lost(each[: len(asked)], missing)
+            gone = np.sort(each)[len(each) - missing * SHINGLE_WORDS :].sum() if repeats or not missing else most_lost(each[: len(asked)], missing)
             gone += np.sort(weight[mine][np.isin(terms, answer)])[::-1][: int(len(answer) * (1 - ANSWER_OVERLAP) + 1e-9)].sum()
             weight[mine] /= max(weight[mine].sum() - gone, weight[mine].min()) * (1 - 1e-6)
         order = np.lexsort((owner, place))
@@ -163,7 +166,7 @@ class ItemIndex:
         for text, terms, passage in self.passages(words, counts):
             for item in self.retrieve(terms):
                 question, answer = self.questions[item], self.answers[item]
-                asked = np.isin(question, sequence_hashes(passage, SHINGLE_WORDS)).mean()
+                asked = np.isin(question, sequence_hashes(passage, self.runs[item])).mean()
                 told = np.isin(answer, passage).mean() if len(answer) else 1.0
                 if asked >= QUESTION_OVERLAP and told >= ANSWER_OVERLAP:
                     yield text, self.ids[item], float(asked), float(told)
@@ -180,10 +183,11 @@ def build_indexes(items: list[tuple[int, str]]) -> list[ItemIndex]:
         rarity = dict(zip(terms.tolist(), np.log1p((len(texts) - spread + 0.5) / (spread + 0.5))))
         for (key, _, _), question, answer in zip(texts, asked, told):
             words = np.concatenate([question, answer])
-            if len(question) < SHINGLE_WORDS:  # too short to stand alone
+            if len(question) < SHINGLE_WORDS or len(words) < SHORT_WORDS:  # too short to stand alone
                 question, answer = words, words[:0]
+            run = len(words) if len(words) < SHORT_WORDS else SHINGLE_WORDS
             if len(words) >= LEAST_WORDS:
-                by_length.setdefault(len(words).bit_length(), []).append((key, words, shingle_set(question, SHINGLE_WORDS), np.unique(answer), len(answer)))
+                by_length.setdefault(len(words).bit_length(), []).append((key, words, shingle_set(question, run), run, np.unique(answer), len(answer)))
     groups = [group[start : start + INDEX_ITEMS] for _, group in sorted(by_length.items()) for start in range(0, len(group), INDEX_ITEMS)]
     return [ItemIndex(*map(list, zip(*group)), rarity) for group in groups]
 
@@ -193,8 +197,8 @@ def leaked_items(df: DataFrame, key: str, items: DataFrame, item_key: str, text:
 
     A document leaks an item if one of its passages holds four fifths of the
     question's five-word shingles and half of the answer's words; case and
-    punctuation do not matter.  Null and empty texts leak nothing, and items of
-    fewer than eight words are passed over.  Items are indexed in parts of bounded
+    punctuation do not matter.  Of items of three to seven words it holds all words in
+    one unbroken run; shorter ones, and null and empty texts, leak nothing.  Items are indexed in parts of bounded
     size, each of which is sent to the executors in turn.
     """
     items = items.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).dropna()

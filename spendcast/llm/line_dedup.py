@@ -161,7 +161,7 @@ def repeated_lines(df: DataFrame, key: str, text: str = "text", edits: int = EDI
     length = F.length("line")
     hashed = lines.select(
         "id", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-        length.cast("int").alias("length"), (F.trim("line") != "").alias("visible"),
+        length.cast("int").alias("length"), F.col("line").rlike(r"\S").alias("visible"),
         F.when(length >= NEAR_FROM_CHARS, _letter_counts(F.col("line"), length)).alias("counts"),
         F.when(length >= NEAR_FROM_CHARS, _segment_keys(F.col("line"), length, edits)).alias("keys"),
     )

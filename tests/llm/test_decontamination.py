@@ -50,7 +50,8 @@ def test_changed_copies_and_odd_rows(spark, monkeypatch):
     found = leaked_items(docs, "key", spark.createDataFrame(listed, "item long, text string"), "item")
     pairs = {(r.key, r.item_id) for r in found.collect()}
     assert want <= pairs
-    assert not {p for p in pairs if p[0] % 4 in (2, 3)}
+    assert not {p for p in pairs if p[0] % 4 in (2, 3) and p[1] != 71}
+    assert {key for key, item in pairs if item == 71} == {key for key, text in rows if " W1 W2 W3 " in f" {text} "}
     empty = spark.createDataFrame([], "item long, text string")
     assert leaked_items(docs, "key", empty, "item").count() == 0
 
@@ -79,3 +80,18 @@ def test_most_lost_equals_all_choices():
                 if broken <= allowed:
                     best = max(best, sum(w for i, w in enumerate(weights) if gone >> i & 1))
             assert decontamination.most_lost(np.array(weights, float), allowed) >= best
+
+
+def test_short_items_leak_whole_or_not_at_all(spark):
+    """Made-up questions of a few words beside all texts that hold their words."""
+    rng = random.Random(5)
+    items = {i: " ".join(rng.choices("abcdefg", k=rng.randint(1, 9))) for i in range(80)}
+    docs = {key: " ".join(rng.choices("abcdefgh", k=rng.choice([2, 7, 300, 4000]))) for key in range(60)}
+    found = leaked_items(
+        spark.createDataFrame(list(docs.items()), "key long, text string"), "key",
+        spark.createDataFrame([(i, f"{t[:-1]}{t[-1].upper()}?") for i, t in items.items()], "item long, text string"), "item",
+    )
+    short = {i: t for i, t in items.items() if len(t.split()) < 8}
+    want = {(key, i) for key, text in docs.items() for i, item in short.items() if len(item.split()) > 2 and f" {item} " in f" {text} "}
+    assert len(want) > 100
+    assert {(r.key, r.item_id) for r in found.collect() if r.item_id in short} == want

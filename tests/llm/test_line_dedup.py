@@ -36,7 +36,7 @@ def brute_force(rows, edits):
                     break
     return {
         key: None if key is None or text is None
-        else [not line.strip(" ") or (firsts[line] == (key, at) and line not in near) for at, line in enumerate(text.split("\n"))]
+        else [not line.strip(" \t\n\v\f\r") or (firsts[line] == (key, at) and line not in near) for at, line in enumerate(text.split("\n"))]
         for key, text in rows
     }
 
@@ -76,7 +76,7 @@ def test_lines_equal_brute_force(spark, edits):
                 line[at : at + rng.randint(0, 1)] = rng.choices("xyz ", k=rng.randint(0, 1))
             lines.append("".join(line))
         rows.append((key, "\n".join(lines)))
-    rows += [(100, None), (101, ""), (102, "\n \n\n"), (None, "alpha"), (103, "new\r\nnew\r\nnew")]
+    rows += [(100, None), (101, ""), (102, "\n \n\n"), (None, "alpha"), (103, "new\r\nnew\r\nnew"), (104, "one\r\n\r\n\t\r\n\r\n\t\ntwo")]
     df = spark.createDataFrame(rows, "id long, text string").selectExpr("id as key", "text", "text as line", "1 as first", "2 as id")
     found = {r.key: r.kept for r in repeated_lines(df.repartition(3), "key", edits=edits).collect()}
     assert found == brute_force(rows, edits)
