@@ -10,6 +10,7 @@ from spendcast.functions.columns import before_month
 from spendcast.functions.months import parse_month
 from spendcast.jobs.common import LOG_CTE
 from spendcast.operators import lines, months, profiles
+from spendcast.sources import storage
 from spendcast.sources.tables import read_log
 
 _CUT = "order_date < TIMESTAMP '2011-12-01 00:00:00'"
@@ -126,11 +127,11 @@ FROM o GROUP BY customer_id"""
 
 def wide_profile(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The 87 aggregates of the enriched log before the month."""
-    log = read_log(
+    log = storage.checkpointed(read_log(
         spark, data_dir, ["customer_id", "product_id", "order_id", "order_date", "total", "quantity", "price"],
         where=before_month(F.col("order_date"), month),
-    )
-    return profiles.wide_profile(lines.enriched_log(log))
+    ))
+    return profiles.wide_profile(storage.checkpointed(lines.customer_lines(lines.enriched_log(log))))
 
 
 def date_extent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,16 +246,21 @@ FROM log"""
 _SCAN_COLS = ["customer_id", "product_id", "order_id", "order_date", "total", "quantity", "price"]
 
 
+def _stored_log(spark: SparkSession, data_dir: str, columns: list[str] | None = _SCAN_COLS) -> DataFrame:
+    """The log without copies, written once for the passes of an ordered scan."""
+    return storage.checkpointed(read_log(spark, data_dir, columns))
+
+
 def running_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.running_by(read_log(spark, data_dir, _SCAN_COLS), "customer_id")
+    return lines.running_by(_stored_log(spark, data_dir), "customer_id")
 
 
 def running_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.running_by(read_log(spark, data_dir, _SCAN_COLS), "product_id")
+    return lines.running_by(_stored_log(spark, data_dir), "product_id")
 
 
 def running_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.running_by(read_log(spark, data_dir, _SCAN_COLS), "order_id")
+    return lines.running_by(_stored_log(spark, data_dir), "order_id")
 
 
 def _running_sql(key: str, suffix: str, where: str) -> str:
@@ -274,7 +279,7 @@ RUNNING_BY_ORDER_SQL = _running_sql("order_id", "order_id", "order_date IS NOT N
 
 
 def line_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.line_deltas(read_log(spark, data_dir, _SCAN_COLS))
+    return lines.line_deltas(_stored_log(spark, data_dir))
 
 
 _CUST_W = "(PARTITION BY customer_id ORDER BY order_date, line_id)"
@@ -291,7 +296,7 @@ FROM log WHERE customer_id IS NOT NULL AND order_date IS NOT NULL"""
 
 
 def running_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.running_refunds(read_log(spark, data_dir, _SCAN_COLS))
+    return lines.running_refunds(_stored_log(spark, data_dir))
 
 
 _REFUND_TOTAL = "CASE WHEN contains(order_id, 'C') THEN -total ELSE 0 END"
@@ -305,7 +310,7 @@ FROM log WHERE customer_id IS NOT NULL AND order_date IS NOT NULL"""
 
 
 def running_refund_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.running_refund_ratio(read_log(spark, data_dir, _SCAN_COLS))
+    return lines.running_refund_ratio(_stored_log(spark, data_dir))
 
 
 RUNNING_REFUND_RATIO_SQL = f"""WITH {LOG_CTE},
@@ -319,5 +324,5 @@ SELECT line_id, customer_id, CAST(rt AS DOUBLE) / CAST(nullif(t, 0) AS DOUBLE) A
 
 
 def enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log with its 23 derived columns (lines with a customer and a date)."""
-    return lines.enriched_log(read_log(spark, data_dir, _SCAN_COLS))
+    """The whole log with its 23 derived columns; those that follow a customer are null on guest lines."""
+    return lines.enriched_log(_stored_log(spark, data_dir, columns=None))

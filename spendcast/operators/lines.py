@@ -2,14 +2,15 @@
 
 Lines are ordered by (order_date, line_id) inside every group, so lines that
 share a timestamp still accumulate one at a time and results do not depend on
-file order.  Running sums and previous values use `prefix.ordered_scan`, which
-splits each group by order day so that a hot customer or product is spread
+file order.  Running sums and previous values use `prefix.ordered_scan` over
+time ranges of similar size, so that a hot customer, product or order is spread
 over many tasks.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -26,85 +27,30 @@ def _line_key() -> F.Column:
     return line_order_key(F.col("order_date"), F.col("line_id"))
 
 
-def order_day() -> F.Column:
-    """The scan bucket: the calendar day of the order, contiguous in line order."""
-    return F.col("order_date").cast("date")
+TIME_RANGES = 512
+"""Ranges of similar size that the lines are cut into along their order."""
 
+RANGE = "_time_range"
 
-SCAN_GROUP_LIMIT = 2_000_000
-"""Most lines one (key, day) scan bucket may hold before it is split further."""
 
-HOT_INSTANT_BROADCAST_ROWS = 100_000
-"""Largest table of oversized instants that is broadcast instead of shuffled."""
+def with_time_ranges(lines: DataFrame, ranges: int = TIME_RANGES) -> DataFrame:
+    """Adds the number of each dated line's range in (order_date, line_id) order.
 
-
-def largest_day_groups(lines: DataFrame, keys: list[str]) -> dict[str, int]:
-    """Per key, the most lines any one (key, day) group holds, from one pass over the lines.
-
-    Each line is emitted once per key (tagged, key as text), so a single
-    aggregation counts every key; null keys are not counted (scans drop them).
+    The cut points are approximate quantiles over all lines, so a range holds
+    about one in `ranges` lines at most, and so does any customer's, product's
+    or order's part of it, however the key's lines are spread over time.  An
+    instant that holds more than a range's share turns up as a repeated cut
+    point; its lines are cut further, by quantiles of line_id.
     """
-    tagged = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("_t"), F.col(k).cast("string").alias("_k")) for i, k in enumerate(keys)])
-    )
-    rows = lines.select(order_day().alias("_day"), tagged.alias("_x")).select("_day", "_x._t", "_x._k")
-    counts = rows.where(F.col("_k").isNotNull()).groupBy("_t", "_k", "_day").count()
-    found = {r["_t"]: r["_max"] for r in counts.groupBy("_t").agg(F.max("count").alias("_max")).collect()}
-    return {k: found.get(i, 0) for i, k in enumerate(keys)}
-
-
-def scan_levels(
-    lines: DataFrame, key: str, limit: int = SCAN_GROUP_LIMIT, largest: int | None = None
-) -> tuple[DataFrame, list[F.Column]]:
-    """Scan buckets for `key`: the order day, refined where one day of a key is too big.
-
-    A size check counts lines per (key, day) (`largest` passes a count made
-    beforehand).  When no group exceeds `limit`, the day is the only level.
-    Otherwise the levels are day, second and a fine bucket: the exact instant,
-    with the lines of an instant that holds more than `limit` lines cut further
-    into contiguous line_id ranges at approximate quantiles of those lines' ids
-    (a helper column `_split_<key>` is added for that).  Every level stays
-    contiguous in (order_date, line_id) order, so results do not change; only
-    the largest window partition shrinks, even for one order of many lines at
-    one instant.
-    """
-    if largest is None:
-        largest = largest_day_groups(lines, [key])[key]
-    if largest <= limit:
-        return lines, [order_day()]
-
-    # Instants of one key holding more than `limit` lines; at most rows/limit of them.
-    hot = (
-        lines.where(F.col(key).isNotNull())
-        .groupBy(key, "order_date")
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") > limit)
-    )
-    sizes = hot.agg(F.count("*").alias("instants"), F.sum("_n").alias("lines")).first()
-    split_col = f"_split_{key}"
-    if not sizes["lines"]:
-        # A day is too big but no single instant is: day, second and instant suffice.
-        marked = lines.withColumn(split_col, F.lit(0).cast("decimal(20,0)"))
-    else:
-        hot = hot.select(key, "order_date", F.lit(True).alias("_hot"))
-        if sizes["instants"] <= HOT_INSTANT_BROADCAST_ROWS:
-            hot = F.broadcast(hot)
-        flagged = lines.join(hot, [key, "order_date"], "left").withColumn("_lid", F.col("line_id").cast("double"))
-        # Line-id ranges at approximate quantiles of the hot instants' ids: a
-        # range is contiguous in line_id, so the order is kept whatever the cut
-        # points, and the quantiles make the ranges of similar size.
-        # Bucketizer places each line by binary search over the cut points.
-        parts = -(-int(sizes["lines"]) // limit)
-        probs = [i / parts for i in range(1, parts)]
-        cuts = flagged.where(F.col("_hot")).agg(F.percentile_approx("_lid", probs, 10 * parts).alias("c")).first()["c"]
-        splits = [-math.inf, *sorted(set(float(c) for c in cuts or [])), math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_lid", outputCol="_range", handleInvalid="keep")
-        split = F.when(F.col("_hot"), F.col("_range")).otherwise(F.lit(0)).cast("decimal(20,0)")
-        marked = bucketizer.transform(flagged).select(*lines.columns, split.alias(split_col))
-
-    micros = epoch_micros(F.col("order_date"))
-    fine = (micros * F.lit(str(10**20)).cast("decimal(21,0)") + F.col(split_col)).cast("decimal(38,0)")
-    return marked, [order_day(), F.date_trunc("second", F.col("order_date")), fine]
+    shares = [i / ranges for i in range(1, ranges)]
+    placed = lines.withColumns({"_at": epoch_micros(F.col("order_date")).cast("double"), "_id": F.col("line_id").cast("double")})
+    cuts = placed.agg(*[F.percentile_approx(c, shares, 10 * ranges).alias(c) for c in ("_at", "_id")]).first()
+    repeated = [at for at, times in Counter(cuts["_at"] or []).items() if times > 1]
+    splits = [[-math.inf, *sorted(set(cuts[c] or [0.0])), math.inf] for c in ("_at", "_id")]
+    bucketizer = Bucketizer(inputCols=["_at", "_id"], outputCols=["_at_range", "_id_range"], splitsArray=splits)
+    within = F.when(F.col("_at").isin(repeated), F.col("_id_range")).otherwise(F.lit(ranges))
+    number = (F.col("_at_range") * (ranges + 1) + within).cast("bigint")
+    return bucketizer.transform(placed).select(*lines.columns, number.alias(RANGE))
 
 
 def line_time_fields(log: DataFrame) -> DataFrame:
@@ -137,51 +83,41 @@ def refund_fields(log: DataFrame) -> DataFrame:
 _KEY_SUFFIX = {"customer_id": "cust_id", "product_id": "prod_id", "order_id": "order_id"}
 
 
-def with_running_sums(lines: DataFrame, key: str, levels: list[F.Column] | None = None) -> DataFrame:
-    """Adds cumsum_{total,quantity,price}_by_{key} in (order_date, line_id) order.
+def with_running_sums(ranged: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """Adds cumsum_{total,quantity,price}_by_{key} in (order_date, line_id) order to lines with time ranges.
 
-    `levels` come from `scan_levels` on the same lines; they are planned here
-    when not given.
+    `source` is the plain lines with time ranges if `ranged` comes from another scan.
     """
-    suffix = _KEY_SUFFIX[key]
-    sums = {f"cumsum_{c}_by_{suffix}": F.col(c) for c in VALUE_COLUMNS}
-    prepared = lines
-    if levels is None:
-        prepared, levels = scan_levels(lines, key)
-    scanned = ordered_scan(prepared, [key], LINE_ORDER, levels, sums=sums, order_key=_line_key())
-    return scanned.select(*lines.columns, *sums)
+    sums = {f"cumsum_{c}_by_{_KEY_SUFFIX[key]}": F.col(c) for c in VALUE_COLUMNS}
+    return ordered_scan(ranged, [key], LINE_ORDER, F.col(RANGE), sums=sums, order_key=_line_key(), source=source)
 
 
 def running_by(log: DataFrame, key: str) -> DataFrame:
     """Running sums of total, quantity and price per key, one row per dated line."""
     lines = log.where(F.col("order_date").isNotNull() & F.col(key).isNotNull())
-    suffix = _KEY_SUFFIX[key]
-    scanned = with_running_sums(lines.select("line_id", key, "order_date", *VALUE_COLUMNS), key)
-    return scanned.select("line_id", key, *[f"cumsum_{c}_by_{suffix}" for c in VALUE_COLUMNS])
+    scanned = with_running_sums(with_time_ranges(lines.select("line_id", key, "order_date", *VALUE_COLUMNS)), key)
+    return scanned.select("line_id", key, *[f"cumsum_{c}_by_{_KEY_SUFFIX[key]}" for c in VALUE_COLUMNS])
 
 
 def customer_lines(log: DataFrame) -> DataFrame:
     return log.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
 
 
-def with_customer_scan(lines: DataFrame, levels: list[F.Column] | None = None) -> DataFrame:
-    """One ordered scan per customer adding running sums, refunds and deltas.
+def with_customer_scan(ranged: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """One ordered scan per customer adding running sums, refunds and deltas to lines with time ranges.
 
     Adds cumsum_*_by_cust_id, refund_total_cumsum, refund_quantity_cumsum,
     refund_ratio, order_ts, order_ts_plus and the four *_diff columns.
-    Expects the refund fields to be present.  `levels` come from
-    `scan_levels`; they are planned here when not given.
+    Expects the refund fields to be present.  The ratio is null where the
+    running total is exactly 0.  `source` is as in `with_running_sums`.
     """
-    columns = lines.columns
-    if levels is None:
-        lines, levels = scan_levels(lines, "customer_id")
     ts = epoch_seconds(F.col("order_date"))
     sums = {f"cumsum_{c}_by_cust_id": F.col(c) for c in VALUE_COLUMNS}
     sums.update({"refund_total_cumsum": F.col("refund_total"), "refund_quantity_cumsum": F.col("refund_quantity")})
     previous = {"_prev_ts": ts, "_prev_quantity": F.col("quantity"), "_prev_price": F.col("price"), "_prev_total": F.col("total")}
     scanned = ordered_scan(
-        lines, ["customer_id"], LINE_ORDER, levels, sums=sums, previous=previous, order_key=_line_key()
-    ).select(*columns, *sums, *previous)
+        ranged, ["customer_id"], LINE_ORDER, F.col(RANGE), sums=sums, previous=previous, order_key=_line_key(), source=source
+    )
     scanned = scanned.withColumns(
         {
             "order_ts": ts,
@@ -203,7 +139,7 @@ def with_customer_scan(lines: DataFrame, levels: list[F.Column] | None = None) -
 
 def _customer_scan_of_log(log: DataFrame) -> DataFrame:
     cols = ["line_id", "customer_id", "order_id", "order_date", *VALUE_COLUMNS]
-    return with_customer_scan(with_refund_fields(customer_lines(log).select(*cols)))
+    return with_customer_scan(with_time_ranges(with_refund_fields(customer_lines(log).select(*cols))))
 
 
 def line_deltas(log: DataFrame) -> DataFrame:
@@ -219,8 +155,7 @@ def running_refunds(log: DataFrame) -> DataFrame:
 
 def running_refund_ratio(log: DataFrame) -> DataFrame:
     """Running refunds over the running net total; null where that total is exactly 0."""
-    ratio = F.when(F.col("cumsum_total_by_cust_id") != 0, F.col("refund_ratio"))
-    return _customer_scan_of_log(log).select("line_id", "customer_id", ratio.alias("refund_ratio"))
+    return _customer_scan_of_log(log).select("line_id", "customer_id", "refund_ratio")
 
 
 ENRICHED_COLUMNS = (
@@ -234,31 +169,19 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enriched_log(log: DataFrame, scan_limit: int = SCAN_GROUP_LIMIT) -> DataFrame:
-    """The log plus its 23 derived columns, for lines with a customer and a date.
+def enriched_log(log: DataFrame, ranges: int = TIME_RANGES) -> DataFrame:
+    """The log, every line and column of it, plus its 23 derived columns.
 
-    Product and order running sums count every dated line, guest checkouts
-    included; the customer scan then keeps lines with a customer.  Scans run
-    product first, order second and customer last, so the per-customer
-    aggregates that follow start from customer-keyed data.  `scan_limit` is
-    the largest (key, day) group a scan keeps in one window partition.
+    Product and order running sums count guest checkouts; the columns that
+    follow a customer's lines are null there.  Lines without a date have no
+    place in the order, so they take part in no running sum and only their
+    refund fields are filled.  `log` is read several times: store it first
+    where it is costly to produce.
     """
-    base_cols = ["line_id", "customer_id", "order_id", "product_id", "order_date", *VALUE_COLUMNS]
-    dated = log.where(F.col("order_date").isNotNull()).select(*base_cols)
-    # Bucket levels are planned on the plain lines, before any scan runs.
-    largest = largest_day_groups(dated, ["product_id", "order_id", "customer_id"])
-    dated, product_levels = scan_levels(dated, "product_id", scan_limit, largest["product_id"])
-    dated, order_levels = scan_levels(dated, "order_id", scan_limit, largest["order_id"])
-    dated, customer_levels = scan_levels(dated, "customer_id", scan_limit, largest["customer_id"])
-    by_product = with_running_sums(dated, "product_id", product_levels)
-    by_order = with_running_sums(by_product, "order_id", order_levels)
-    with_refunds = with_refund_fields(by_order.where(F.col("customer_id").isNotNull()))
-    scanned = with_customer_scan(with_refunds, customer_levels)
-    scanned = scanned.withColumns(
-        {
-            "month": F.month("order_date"),
-            "year_month": year_month_text(F.col("order_date")),
-            "refund_ratio": F.when(F.col("cumsum_total_by_cust_id") != 0, F.col("refund_ratio")),
-        }
-    )
-    return scanned.select(*base_cols, *ENRICHED_COLUMNS)
+    lines = with_refund_fields(log)
+    ranged = with_time_ranges(lines.where(F.col("order_date").isNotNull()), ranges)
+    summed = with_running_sums(with_running_sums(ranged, "product_id"), "order_id", source=ranged)
+    scanned = with_customer_scan(summed, source=ranged)
+    scanned = scanned.withColumns({"month": F.month("order_date"), "year_month": year_month_text(F.col("order_date"))})
+    undated = lines.where(F.col("order_date").isNull())
+    return scanned.unionByName(undated, allowMissingColumns=True).select(*log.columns, *ENRICHED_COLUMNS)

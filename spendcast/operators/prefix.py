@@ -2,21 +2,16 @@
 
 A plain `Window.partitionBy(key).orderBy(...)` sends every row of a key to one
 task, and adaptive execution does not split windows.  One customer or product
-can hold a large share of all lines, so scans here run in levels:
+can hold a large share of all lines, so a scan here has two parts:
 
-1. rows are cut into contiguous buckets of the order (for example the day of
+1. rows are cut into contiguous buckets of the order (for example ranges of
    the order time), and the window runs per (key, bucket);
-2. one summary row per (key, bucket) carries the bucket's totals and its last
-   row; a scan over those summaries gives each bucket the totals and the last
-   row of every earlier bucket of the key.
+2. each bucket's totals and last row are aggregated, map-side first, and
+   carried into the key's later buckets.
 
 Joining the two gives exact running sums and exact previous values, while the
-largest window partition is one key's bucket instead of the whole key.
-
-Buckets may be nested (for example day, then second, then instant): the scan
-over the summaries of the finest level is itself bucketed by the coarser
-levels, so no level's window partition holds more than one parent bucket's
-children.
+largest window partition is one key's bucket instead of the whole key.  Only
+buckets that follow another one of their key take part in the join.
 """
 
 from __future__ import annotations
@@ -26,98 +21,71 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKET = "_scan_bucket"
+
 
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column | Sequence[Column],
+    bucket: Column,
     sums: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     order_key: Column | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and previous-row values per key.
 
-    `bucket` is one column or a list of nested levels from coarsest to
-    finest; each level must be non-decreasing along `order` within a key and
-    its parent level (a coarser version of the ordering), and of an atomic,
-    sortable type.  `sums` maps output
-    names to summed expressions; `previous` maps output names to expressions
-    whose value on the key's previous row (null on the first row) is wanted.
-    Callers drop rows with a null key first.  `order_key`, one sortable column
-    equivalent to `order`, lets the bucket summaries use hash aggregation.
+    `bucket` must be non-decreasing along `order` within a key (a coarser
+    version of the ordering).  `sums` maps output names to summed expressions;
+    `previous` maps output names to expressions whose value on the key's
+    previous row (null on the first row) is wanted.  Rows with a null key stay
+    and get nulls.  `order_key`, one sortable column equivalent to `order`,
+    lets the bucket totals use hash aggregation.
+
+    `df` is read once for the rows and once for the totals.  Where `df` is the
+    outcome of another scan, `source` names the rows that went into the first
+    one, so that totals do not repeat the scans before; store those rows first
+    if they are costly to produce.
     """
-    levels = [bucket] if isinstance(bucket, Column) else list(bucket)
-    return _scan(df, list(keys), [F.col(c) for c in order], levels, dict(sums or {}), dict(previous or {}), order_key, 0)
-
-
-def _scan(
-    df: DataFrame,
-    keys: list[str],
-    order_cols: list[Column],
-    levels: list[Column],
-    sums: dict[str, Column],
-    previous: dict[str, Column],
-    order_key: Column | None,
-    depth: int,
-) -> DataFrame:
-    tag = f"_s{depth}"
-    names = [f"{tag}_b{i}" for i in range(len(levels))]
-    data = df.withColumns(dict(zip(names, levels)))
-
-    w = Window.partitionBy(*keys, *names).orderBy(*order_cols)
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_cols = [F.sum(expr).over(w_run).alias(f"{tag}_run_{name}") for name, expr in sums.items()]
-    within_cols += [F.lag(expr).over(w).alias(f"{tag}_lag_{name}") for name, expr in previous.items()]
-    if previous:
-        within_cols.append((F.row_number().over(w) == 1).alias(f"{tag}_first"))
-    within = data.select("*", *within_cols)
-
-    # Bucket summaries come from the windowed rows themselves: the running sum
-    # on a bucket's last row is the bucket total, so the input is read once.
-    if order_key is not None:
-        last_key = order_key
-    elif len(order_cols) == 1:
-        last_key = order_cols[0]
-    else:
-        last_key = F.struct(*order_cols)
-    summary_aggs = [F.max_by(F.col(f"{tag}_run_{name}"), last_key).alias(f"{tag}_tot_{name}") for name in sums]
-    summary_aggs += [F.max_by(expr, last_key).alias(f"{tag}_last_{name}") for name, expr in previous.items()]
-    summary = within.groupBy(*keys, *names).agg(*summary_aggs)
+    sums, previous = dict(sums or {}), dict(previous or {})
+    has_key = F.lit(True)
+    for key in keys:
+        has_key = has_key & F.col(key).isNotNull()
+    last_key = order_key
+    if last_key is None:
+        last_key = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = df.withColumn(BUCKET, bucket).select(
+        "*",
+        *[F.sum(expr).over(so_far).alias(f"_run_{name}") for name, expr in sums.items()],
+        *[F.lag(expr).over(in_bucket).alias(f"_lag_{name}") for name, expr in previous.items()],
+        F.row_number().over(in_bucket).alias("_place"),
+    )
+
+    totals = (df if source is None else source).where(has_key).withColumn(BUCKET, bucket).groupBy(*keys, BUCKET).agg(
+        F.count("*").alias("_rows"),
+        *[F.sum(expr).alias(f"_total_{name}") for name, expr in sums.items()],
+        *[F.max_by(expr, last_key).alias(f"_last_{name}") for name, expr in previous.items()],
+    )
+    buckets = Window.partitionBy(*keys).orderBy(BUCKET)
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *keys,
+        BUCKET,
+        F.lag("_rows").over(buckets).alias("_follows"),
+        *[F.sum(f"_total_{name}").over(earlier).alias(f"_before_{name}") for name in sums],
+        *[F.lag(f"_last_{name}").over(buckets).alias(f"_prev_{name}") for name in previous],
+    ).where(F.col("_follows").isNotNull())
 
-    finest = names[-1]
-    if len(names) == 1:
-        wb = Window.partitionBy(*keys).orderBy(finest)
-        carried = [
-            F.sum(f"{tag}_tot_{name}").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias(f"{tag}_off_{name}")
-            for name in sums
-        ]
-        carried += [F.lag(f"{tag}_last_{name}").over(wb).alias(f"{tag}_prev_{name}") for name in previous]
-        summary = summary.select(*keys, *names, *carried)
-    else:
-        # Scan the finest buckets' summaries, bucketed by the coarser levels.
-        inner = _scan(
-            summary,
-            keys,
-            [F.col(finest)],
-            [F.col(n) for n in names[:-1]],
-            {f"{tag}_inc_{name}": F.col(f"{tag}_tot_{name}") for name in sums},
-            {f"{tag}_prev_{name}": F.col(f"{tag}_last_{name}") for name in previous},
-            F.col(finest),
-            depth + 1,
-        )
-        carried = [(F.col(f"{tag}_inc_{name}") - F.col(f"{tag}_tot_{name}")).alias(f"{tag}_off_{name}") for name in sums]
-        carried += [F.col(f"{tag}_prev_{name}") for name in previous]
-        summary = inner.select(*keys, *names, *carried)
-
-    joined = within.join(summary, [*keys, *names], "left")
     types = dict(within.dtypes)
     out = [F.col(c) for c in df.columns]
     for name in sums:
-        running = F.col(f"{tag}_run_{name}") + F.coalesce(F.col(f"{tag}_off_{name}"), F.lit(0))
-        out.append(running.cast(types[f"{tag}_run_{name}"]).alias(name))
+        running = F.col(f"_run_{name}") + F.coalesce(F.col(f"_before_{name}"), F.lit(0))
+        out.append(F.when(has_key, running).cast(types[f"_run_{name}"]).alias(name))
     for name in previous:
-        value = F.when(F.col(f"{tag}_first"), F.col(f"{tag}_prev_{name}")).otherwise(F.col(f"{tag}_lag_{name}"))
-        out.append(value.cast(types[f"{tag}_lag_{name}"]).alias(name))
-    return joined.select(*out)
-
+        value = F.when(F.col("_place") == 1, F.col(f"_prev_{name}")).otherwise(F.col(f"_lag_{name}"))
+        out.append(F.when(has_key, value).cast(types[f"_lag_{name}"]).alias(name))
+    return within.join(carried, [*keys, BUCKET], "left").select(*out)

@@ -1,7 +1,9 @@
-"""Running scans split an oversized (key, day) group further and still give exact results."""
+"""Running scans cut hot customers, products and orders into ranges and still give exact results."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _texts(df):
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
 @pytest.fixture(scope="module")
 def dated(spark):
     log = log_frame(spark, GOLDEN + HOT_ORDER + SAME_DAY)
@@ -47,74 +53,52 @@ def _plain_running(df, key):
     return df.select("line_id", *[F.sum(c).over(w).alias(f"cumsum_{c}_by_{suffix}") for c in lines.VALUE_COLUMNS])
 
 
+@pytest.mark.parametrize("ranges", [2, 16, lines.TIME_RANGES])
 @pytest.mark.parametrize("key", ["order_id", "product_id", "customer_id"])
-def test_split_scan_matches_plain_window(dated, key):
+def test_scan_matches_plain_window(dated, key, ranges):
     keyed = dated.where(F.col(key).isNotNull())
-    prepared, levels = lines.scan_levels(keyed, key, limit=2)
-    assert len(levels) == 3
-    scanned = lines.with_running_sums(prepared, key, levels)
+    scanned = lines.with_running_sums(lines.with_time_ranges(keyed, ranges), key)
     suffix = {"customer_id": "cust_id", "product_id": "prod_id", "order_id": "order_id"}[key]
     got = scanned.select("line_id", *[f"cumsum_{c}_by_{suffix}" for c in lines.VALUE_COLUMNS])
     assert _rows(got) == _rows(_plain_running(keyed, key))
 
 
-def test_no_split_below_the_limit(dated):
-    prepared, levels = lines.scan_levels(dated, "order_id")
-    assert len(levels) == 1
-    assert prepared.columns == dated.columns
-
-
-def test_split_customer_scan_matches_day_buckets(dated):
+@pytest.mark.parametrize("ranges", [2, 16])
+def test_previous_values_cross_ranges(dated, ranges):
     customers = lines.with_refund_fields(dated.where(F.col("customer_id").isNotNull()))
-    prepared, levels = lines.scan_levels(customers, "customer_id", limit=2)
-    split = lines.with_customer_scan(prepared, levels).drop("_split_customer_id")
-    plain = lines.with_customer_scan(customers)
-    assert split.columns == plain.columns
-    assert _rows(split) == _rows(plain)
-
-
-def test_previous_values_cross_split_buckets(dated):
-    customers = lines.with_refund_fields(dated.where(F.col("customer_id").isNotNull()))
-    prepared, levels = lines.scan_levels(customers, "customer_id", limit=2)
-    scanned = lines.with_customer_scan(prepared, levels)
+    scanned = lines.with_customer_scan(lines.with_time_ranges(customers, ranges))
     w = Window.partitionBy("customer_id").orderBy("order_date", "line_id")
     expected = customers.select("line_id", (F.col("total") - F.lag("total").over(w)).alias("total_diff"))
     assert _rows(scanned.select("line_id", "total_diff")) == _rows(expected)
 
 
-def test_largest_day_groups_matches_per_key_counts(dated):
-    keys = ["product_id", "order_id", "customer_id"]
-    got = lines.largest_day_groups(dated, keys)
-    for key in keys:
-        per_day = dated.where(F.col(key).isNotNull()).groupBy(key, F.to_date("order_date")).count()
-        assert got[key] == per_day.agg(F.max("count")).first()[0]
-    assert got["order_id"] == len(HOT_ORDER)
+def test_ranges_follow_the_order_and_split_a_hot_instant(spark):
+    # 4,000 lines, a third of them at one instant and with line ids in one dense cluster.
+    hot = F.col("id") % 3 == 0
+    made = spark.range(4000).select(
+        F.when(hot, F.col("id")).otherwise(F.col("id") * 10**9).alias("line_id"),
+        F.when(hot, F.lit(10**6)).otherwise(F.col("id") * 600).cast("timestamp").cast("timestamp_ntz").alias("order_date"),
+    )
+    ranged = lines.with_time_ranges(made, 20).orderBy("order_date", "line_id").collect()
+    numbers = [r[lines.RANGE] for r in ranged]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) <= 2 * len(ranged) / 20
 
 
-def test_enriched_log_on_odd_rows_is_unchanged_by_splitting(spark, odd_dir):
+def test_enriched_log_keeps_every_line_and_column(spark, odd_dir):
     log = read_log(spark, odd_dir)
-    split = lines.enriched_log(log, scan_limit=1)
-    plain = lines.enriched_log(log)
-    assert split.columns == plain.columns
-    assert _rows(split) == _rows(plain)
-
-
-def test_hot_instant_is_cut_into_balanced_ranges(dated):
-    prepared, _ = lines.scan_levels(dated, "order_id", limit=3)
-    hot = prepared.where(F.col("order_id") == "300").groupBy("_split_order_id").count().collect()
-    # 12 lines over at least 3 ranges, none holding most of the order, although
-    # the ids spread from -10^15 to 10^15 around a dense cluster.
-    assert len(hot) >= 3
-    assert max(r["count"] for r in hot) <= 6
-    others = prepared.where(F.col("order_id") != "300").select("_split_order_id").distinct().collect()
-    assert [r[0] for r in others] == [0]
-
-
-def test_oversized_day_without_oversized_instant(dated):
-    # Customer 7 has 16 lines on one day, at most 12 of them at one instant.
-    customers = lines.with_refund_fields(dated.where(F.col("customer_id").isNotNull()))
-    prepared, levels = lines.scan_levels(customers, "customer_id", limit=12)
-    assert len(levels) == 3
-    assert [r[0] for r in prepared.select("_split_customer_id").distinct().collect()] == [0]
-    split = lines.with_customer_scan(prepared, levels).drop("_split_customer_id")
-    assert _rows(split) == _rows(lines.with_customer_scan(customers))
+    enriched = lines.enriched_log(log)
+    assert enriched.columns == [*log.columns, *lines.ENRICHED_COLUMNS]
+    assert _texts(enriched.select(*log.columns)) == _texts(log)
+    assert _texts(lines.enriched_log(log, ranges=3)) == _texts(enriched)
+    guests = enriched.where("customer_id IS NULL AND order_date IS NOT NULL")
+    assert guests.count() > 0
+    filled = guests.select(F.count("cumsum_total_by_cust_id"), F.count("total_diff"), F.count("cumsum_total_by_prod_id")).first()
+    assert tuple(filled) == (0, 0, guests.count())
+    undated = enriched.where("order_date IS NULL")
+    assert undated.select(F.count("cumsum_total_by_order_id"), F.count("order_ts")).first() == (0, 0)
+    assert undated.where("refund_total IS NULL").count() == 0
+
+
+def test_empty_log(spark, dated):
+    assert lines.enriched_log(dated.limit(0)).count() == 0
