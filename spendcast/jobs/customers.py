@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from spendcast.functions.months import parse_month
 from spendcast.jobs.common import LOG_CTE
 from spendcast.operators import lines, months, profiles
 from spendcast.sources import storage
-from spendcast.sources.tables import read_log
+from spendcast.sources.tables import LOG_COLUMNS, read_log
 
 _CUT = "order_date < TIMESTAMP '2011-12-01 00:00:00'"
 _HIST = f"{LOG_CTE}, h AS (SELECT * FROM log WHERE customer_id IS NOT NULL AND {_CUT})"
@@ -262,3 +264,45 @@ SELECT customer_id,
             ELSE CAST(sum_pos AS DOUBLE) / (date_diff('day', first_active, DATE '2011-12-01') / 30.4375) END AS mean_no_spend,
        CAST(post AS INTEGER) AS postF
 FROM a"""
+
+
+CUSTOM_AGGREGATES = (
+    ("quantity", "min"), ("quantity", "max"), ("price", "first"), ("price", "last"),
+    ("refund_total", "mean"), ("country", "mode"), ("description", "nunique"), ("product_id", "mode"),
+)
+
+
+def custom_profile(
+    spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, aggregates: Sequence[tuple[str, str]] = CUSTOM_AGGREGATES
+) -> DataFrame:
+    """The caller's own list of (column, statistic) pairs per customer, before the month.
+
+    Columns are those of the log and of the enriched log; the ordered scans of
+    the latter run only if one of their columns is asked for.
+    """
+    asked = {column for column, _ in aggregates}
+    base = {"customer_id", "product_id", "order_id", "order_date", "total", "quantity", "price"}
+    log = storage.checkpointed(
+        read_log(spark, data_dir, [c for c in LOG_COLUMNS if c in base | asked], where=before_month(F.col("order_date"), month))
+    )
+    history = lines.with_refund_fields(log)
+    if not asked.isdisjoint(set(lines.ENRICHED_COLUMNS) - set(history.columns)):
+        history = storage.checkpointed(lines.customer_lines(lines.enriched_log(log)))
+    return profiles.custom_profile(history, aggregates)
+
+
+def _mode_sql(column: str) -> str:
+    return f"""(SELECT customer_id, {column} AS {column}_mode FROM h WHERE {column} IS NOT NULL GROUP BY customer_id, {column}
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, {column}) = 1)"""
+
+
+CUSTOM_PROFILE_SQL = f"""WITH {LOG_CTE},
+h AS (SELECT * FROM log WHERE customer_id IS NOT NULL AND order_date < TIMESTAMP '2011-12-01 00:00:00'),
+a AS (SELECT customer_id, min(quantity) AS quantity_min, max(quantity) AS quantity_max,
+             first(price ORDER BY order_date, line_id) AS price_first, last(price ORDER BY order_date, line_id) AS price_last,
+             avg(CAST(CASE WHEN contains(order_id, 'C') THEN -total ELSE 0 END AS DOUBLE)) AS refund_total_mean,
+             count(DISTINCT description) AS description_nunique
+      FROM h GROUP BY customer_id)
+SELECT customer_id, quantity_min, quantity_max, price_first, price_last, refund_total_mean, country_mode,
+       description_nunique, product_id_mode
+FROM a LEFT JOIN {_mode_sql("country")} USING (customer_id) LEFT JOIN {_mode_sql("product_id")} USING (customer_id)"""

@@ -326,3 +326,18 @@ SELECT line_id, customer_id, CAST(rt AS DOUBLE) / CAST(nullif(t, 0) AS DOUBLE) A
 def enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log with its 23 derived columns; those that follow a customer are null on guest lines."""
     return lines.enriched_log(_stored_log(spark, data_dir, columns=None))
+
+
+def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund line of a customer with the purchase it takes back, to see how late refunds still arrive."""
+    return lines.match_refunds(read_log(spark, data_dir, ["customer_id", "product_id", "order_id", "order_date", "total"]))
+
+
+MATCH_REFUNDS_SQL = f"""WITH {LOG_CTE},
+h AS (SELECT * FROM log WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+p AS (SELECT * FROM h WHERE NOT contains(order_id, 'C') AND total > 0)
+SELECT r.line_id, r.customer_id, r.product_id, p.line_id AS purchase_line_id,
+       date_diff('microsecond', p.order_date, r.order_date) // 86400000000 AS days
+FROM h r LEFT JOIN p ON p.customer_id = r.customer_id AND p.product_id = r.product_id AND p.order_date <= r.order_date
+WHERE contains(r.order_id, 'C')
+QUALIFY row_number() OVER (PARTITION BY r.line_id ORDER BY p.order_date DESC NULLS LAST, p.line_id DESC) = 1"""

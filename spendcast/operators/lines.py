@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import epoch_micros, epoch_seconds, is_refund, line_order_key, purchase_epoch, refunded, year_month_text
+from spendcast.functions.columns import epoch_micros, epoch_seconds, is_refund, line_order_key, micros_between, purchase_epoch, refunded, year_month_text
 from spendcast.operators.prefix import ordered_scan
 
 LINE_ORDER = ("order_date", "line_id")
@@ -158,6 +158,31 @@ def running_refund_ratio(log: DataFrame) -> DataFrame:
     return _customer_scan_of_log(log).select("line_id", "customer_id", "refund_ratio")
 
 
+def match_refunds(log: DataFrame) -> DataFrame:
+    """Each refund line of a customer with the latest purchase of the same product, and the days between.
+
+    A purchase counts from its own time on; of several at one time, the one
+    with the highest line_id is taken.  Lines of one customer, product and time
+    are combined before the scan, which runs per day, so neither an account
+    with most of the lines nor a bulk order ends up in one task.
+    """
+    keys = ["customer_id", "product_id", "order_date"]
+    refund = is_refund(F.col("order_id"))
+    bought = F.max(F.when(~refund & (F.col("total") > 0), F.col("line_id")))
+    lines = customer_lines(log)
+    times = lines.groupBy(*keys).agg(bought.alias("_bought"))
+    purchase = F.when(F.col("_bought").isNotNull(), F.struct("order_date", "_bought"))
+    latest = ordered_scan(times, keys[:2], ["order_date"], F.col("order_date").cast("date"), maxima={"_purchase": purchase})
+    elapsed = micros_between(F.col("_purchase.order_date"), F.col("order_date"))
+    return lines.where(refund).select("line_id", *keys).join(latest, keys).select(
+        "line_id",
+        "customer_id",
+        "product_id",
+        F.col("_purchase._bought").alias("purchase_line_id"),
+        F.floor(elapsed / F.lit("86400000000").cast("decimal(11,0)")).cast("bigint").alias("days"),
+    )
+
+
 ENRICHED_COLUMNS = (
     "month", "year_month",
     "cumsum_total_by_cust_id", "cumsum_quantity_by_cust_id", "cumsum_price_by_cust_id",

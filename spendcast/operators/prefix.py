@@ -1,4 +1,4 @@
-"""Ordered scans (running sums and previous values) that survive hot keys.
+"""Ordered scans (running sums, running maxima and previous values) that survive hot keys.
 
 A plain `Window.partitionBy(key).orderBy(...)` sends every row of a key to one
 task, and adaptive execution does not split windows.  One customer or product
@@ -33,13 +33,15 @@ def ordered_scan(
     previous: Mapping[str, Column] | None = None,
     order_key: Column | None = None,
     source: DataFrame | None = None,
+    maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and previous-row values per key.
 
     `bucket` must be non-decreasing along `order` within a key (a coarser
     version of the ordering).  `sums` maps output names to summed expressions;
     `previous` maps output names to expressions whose value on the key's
-    previous row (null on the first row) is wanted.  Rows with a null key stay
+    previous row (null on the first row) is wanted, and `maxima` those to
+    expressions whose largest value so far is.  Rows with a null key stay
     and get nulls.  `order_key`, one sortable column equivalent to `order`,
     lets the bucket totals use hash aggregation.
 
@@ -48,7 +50,7 @@ def ordered_scan(
     one, so that totals do not repeat the scans before; store those rows first
     if they are costly to produce.
     """
-    sums, previous = dict(sums or {}), dict(previous or {})
+    sums, previous, maxima = dict(sums or {}), dict(previous or {}), dict(maxima or {})
     has_key = F.lit(True)
     for key in keys:
         has_key = has_key & F.col(key).isNotNull()
@@ -61,6 +63,7 @@ def ordered_scan(
     within = df.withColumn(BUCKET, bucket).select(
         "*",
         *[F.sum(expr).over(so_far).alias(f"_run_{name}") for name, expr in sums.items()],
+        *[F.max(expr).over(so_far).alias(f"_max_{name}") for name, expr in maxima.items()],
         *[F.lag(expr).over(in_bucket).alias(f"_lag_{name}") for name, expr in previous.items()],
         F.row_number().over(in_bucket).alias("_place"),
     )
@@ -68,6 +71,7 @@ def ordered_scan(
     totals = (df if source is None else source).where(has_key).withColumn(BUCKET, bucket).groupBy(*keys, BUCKET).agg(
         F.count("*").alias("_rows"),
         *[F.sum(expr).alias(f"_total_{name}") for name, expr in sums.items()],
+        *[F.max(expr).alias(f"_top_{name}") for name, expr in maxima.items()],
         *[F.max_by(expr, last_key).alias(f"_last_{name}") for name, expr in previous.items()],
     )
     buckets = Window.partitionBy(*keys).orderBy(BUCKET)
@@ -77,6 +81,7 @@ def ordered_scan(
         BUCKET,
         F.lag("_rows").over(buckets).alias("_follows"),
         *[F.sum(f"_total_{name}").over(earlier).alias(f"_before_{name}") for name in sums],
+        *[F.max(f"_top_{name}").over(earlier).alias(f"_above_{name}") for name in maxima],
         *[F.lag(f"_last_{name}").over(buckets).alias(f"_prev_{name}") for name in previous],
     ).where(F.col("_follows").isNotNull())
 
@@ -85,6 +90,7 @@ def ordered_scan(
     for name in sums:
         running = F.col(f"_run_{name}") + F.coalesce(F.col(f"_before_{name}"), F.lit(0))
         out.append(F.when(has_key, running).cast(types[f"_run_{name}"]).alias(name))
+    out += [F.when(has_key, F.greatest(f"_max_{name}", f"_above_{name}")).alias(name) for name in maxima]
     for name in previous:
         value = F.when(F.col("_place") == 1, F.col(f"_prev_{name}")).otherwise(F.col(f"_lag_{name}"))
         out.append(F.when(has_key, value).cast(types[f"_lag_{name}"]).alias(name))

@@ -273,3 +273,57 @@ def wide_profile(enriched: DataFrame) -> DataFrame:
         counts = distinct_count(enriched, col).withColumn(f"{col}_nunique", F.col(f"{col}_nunique").cast("double"))
         out = out.join(counts, "customer_id", "left")
     return out.select("customer_id", *WIDE_FEATURES)
+
+
+NUMERIC_STATS = ("mean", "sum", "std", "skew")
+CUSTOM_STATS = ("mean", "max", "min", "sum", "count", "std", "skew", "first", "last", "nunique", "mode")
+
+
+def custom_profile(lines: DataFrame, aggregates: Sequence[tuple[str, str]]) -> DataFrame:
+    """One column {column}_{statistic} per customer for each listed pair, over dated lines.
+
+    Nulls are skipped: a count, sum or number of distinct values of nothing is
+    0, every other statistic null.  `first` and `last` follow line order;
+    `mode` is the most frequent value, the smallest of several.  Columns keep
+    their type except under mean, std and skew, which give doubles.  A column
+    or statistic that does not exist, or a sum or mean of text, raises a
+    ValueError that names it.
+    """
+    pairs = list(dict.fromkeys((column, stat) for column, stat in aggregates))
+    types = dict(lines.dtypes)
+    for column, stat in pairs:
+        if column not in types:
+            raise ValueError(f"unknown column {column}")
+        if stat not in CUSTOM_STATS:
+            raise ValueError(f"unknown statistic {stat}")
+        if stat in NUMERIC_STATS and not types[column].startswith(("bigint", "int", "decimal", "double", "boolean")):
+            raise ValueError(f"no {stat} of column {column}, which holds {types[column]}")
+
+    order_key = line_order_key(F.col("order_date"), F.col("line_id"))
+    aggs = [F.count("*").alias("_lines")]
+    for column, stat in pairs:
+        x = F.col(column)
+        number = x.cast("int") if types[column] == "boolean" else x
+        if stat in ("first", "last"):
+            pick = F.min_by if stat == "first" else F.max_by
+            aggs.append(pick(x, F.when(x.isNotNull(), order_key)).alias(f"{column}_{stat}"))
+        elif stat == "sum":
+            aggs.append(F.coalesce(F.sum(number), F.lit(0)).alias(f"{column}_sum"))
+        elif stat in NUMERIC_STATS:
+            aggs.append(statistic(stat, number.cast("double")).alias(f"{column}_{stat}"))
+        elif stat not in ("nunique", "mode"):
+            aggs.append(statistic(stat, x).alias(f"{column}_{stat}"))
+    out = with_customer(lines).groupBy("customer_id").agg(*aggs)
+
+    # Values are counted per customer first, so that a frequent one reaches the second step as one row.
+    for column in dict.fromkeys(column for column, stat in pairs if stat in ("nunique", "mode")):
+        values = with_customer(lines).select("customer_id", F.col(column).alias("_value")).where(F.col("_value").isNotNull())
+        counted = values.groupBy("customer_id", "_value").agg((-F.count("*")).alias("_rank"))
+        out = out.join(
+            counted.groupBy("customer_id").agg(
+                F.count("*").alias(f"_distinct_{column}"), F.min(F.struct("_rank", "_value"))["_value"].alias(f"{column}_mode")
+            ),
+            "customer_id",
+            "left",
+        ).withColumn(f"{column}_nunique", F.coalesce(f"_distinct_{column}", F.lit(0)))
+    return out.select("customer_id", *[f"{column}_{stat}" for column, stat in pairs])
