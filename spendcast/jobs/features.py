@@ -83,12 +83,13 @@ def variant_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str, month: str, build):
+    """Both months' tables, one row per customer, written once for the passes that fit and apply a step."""
     log = model_log(spark, data_dir, month)
     prev = shift_month(month, -1)
 
     def at(ym: str) -> DataFrame:
         hist = log.where(F.col("customer_id").isNotNull() & before_month(F.col("order_date"), ym))
-        return build(hist).withColumn("year_month", F.lit(ym))
+        return storage.checkpointed(build(hist).withColumn("year_month", F.lit(ym)))
 
     return at(prev), at(month)
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast import DEFAULT_MONTH, DEFAULT_SEED, DEFAULT_THRESHOLD
+from spendcast.functions.columns import before_month
+from spendcast.functions.months import shift_month
 from spendcast.jobs.common import append_runs, job_output
 from spendcast.jobs.features import model_log, variant_log
+from spendcast.operators import months
 from spendcast.plans import experiments, features, metrics, models, preprocess, splits, transforms
 from spendcast.sources import storage
-from spendcast.sources.tables import read_scoring_template
+from spendcast.sources.tables import read_log, read_scoring_template
 
 
 def _basic(spark: SparkSession, data_dir: str, month: str, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -26,18 +29,23 @@ def _full(spark: SparkSession, data_dir: str, month: str, threshold: float) -> t
 # ---------------------------------------------------------------- splits
 
 
+def _train_labels(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+    """Customers and labels of the train snapshot, the month before `month`."""
+    log = read_log(spark, data_dir, ["customer_id", "order_date", "total"], where=before_month(F.col("order_date"), month))
+    return months.spend_labels(log, shift_month(month, -1), DEFAULT_THRESHOLD).select("customer_id", "label")
+
+
 def holdout_split(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, fraction: float = 0.25,
                   seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded 75/25 train/validation split of the basic train snapshot."""
-    train, _ = features.basic_feature_tables(model_log(spark, data_dir, month), month, impute=False)
-    return splits.holdout_split(train.select("customer_id"), fraction, seed)
+    return splits.holdout_split(_train_labels(spark, data_dir, month).select("customer_id"), fraction, seed)
 
 
 def assign_folds(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, k: int = 10,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded stratified k-fold assignment of the basic train snapshot."""
-    train, _ = features.basic_feature_tables(model_log(spark, data_dir, month), month, impute=False)
-    return splits.assign_folds(train.select("customer_id", "label"), k, seed).select("customer_id", "label", "fold")
+    customers = storage.checkpointed(_train_labels(spark, data_dir, month))
+    return splits.assign_folds(customers, k, seed).select("customer_id", "label", "fold")
 
 
 # ---------------------------------------------------------------- models on the basic table

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendcast.jobs import labels
+from spendcast.jobs import models as models_jobs
 from spendcast.plans import preprocess, splits, transforms
 
 
@@ -140,3 +142,12 @@ def test_distributed_exact_quantiles_match_numpy(spark):
     assert got["a"] == pytest.approx(list(np.percentile(a, [0, 10, 50, 90, 100])), abs=1e-12)
     assert got["b"] == pytest.approx(list(np.percentile(b_vals, [25, 50, 99.9])), abs=1e-12)
     assert exact_quantiles(df.where("a is null"), probs) == {"a": [], "b": []}
+
+
+def test_split_jobs_cover_the_train_cohort(spark, odd_dir):
+    train = {(r["customer_id"], r["label"]) for r in labels.spend_labels(spark, odd_dir, "2011-11").collect()}
+    folds = models_jobs.assign_folds(spark, odd_dir).collect()
+    assert len(folds) == len(train)
+    assert {(r["customer_id"], r["label"]) for r in folds} == train
+    held = models_jobs.holdout_split(spark, odd_dir).collect()
+    assert sorted(r["customer_id"] for r in held) == sorted(customer for customer, _ in train)
