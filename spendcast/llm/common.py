@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.sources.storage import checkpoint_dir
+from spendcast.sources.storage import checkpoint_dir, write_scratch
 
 #: The words of a text: runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -31,22 +31,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def write_scratch(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` to a new folder and read it back.
-
-    The shuffle files behind it go at once.  Otherwise they would stay on the
-    executors' disks until the driver happens to collect its garbage.
-    """
-    session, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = session.conf.get(setting)
-    session.conf.set(setting, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        session.conf.set(setting, before)
-    return session.read.schema(df.schema).parquet(path)
-
-
 class Scratch:
     """Intermediates of one computation, which it removes once nothing reads them any more."""
 
