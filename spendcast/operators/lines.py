@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import epoch_micros, epoch_seconds, is_refund, line_order_key, micros_between, purchase_epoch, refunded, year_month_text
-from spendcast.operators.prefix import ordered_scan
+from spendcast.operators.prefix import Scan, ordered_scan, ordered_scans
 
 LINE_ORDER = ("order_date", "line_id")
 VALUE_COLUMNS = ("total", "quantity", "price")
@@ -83,13 +83,13 @@ def refund_fields(log: DataFrame) -> DataFrame:
 _KEY_SUFFIX = {"customer_id": "cust_id", "product_id": "prod_id", "order_id": "order_id"}
 
 
-def with_running_sums(ranged: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """Adds cumsum_{total,quantity,price}_by_{key} in (order_date, line_id) order to lines with time ranges.
+def _running_sums(key: str) -> dict[str, F.Column]:
+    return {f"cumsum_{c}_by_{_KEY_SUFFIX[key]}": F.col(c) for c in VALUE_COLUMNS}
 
-    `source` is the plain lines with time ranges if `ranged` comes from another scan.
-    """
-    sums = {f"cumsum_{c}_by_{_KEY_SUFFIX[key]}": F.col(c) for c in VALUE_COLUMNS}
-    return ordered_scan(ranged, [key], LINE_ORDER, F.col(RANGE), sums=sums, order_key=_line_key(), source=source)
+
+def with_running_sums(ranged: DataFrame, key: str) -> DataFrame:
+    """Adds cumsum_{total,quantity,price}_by_{key} in (order_date, line_id) order to lines with time ranges."""
+    return ordered_scan(ranged, [key], LINE_ORDER, F.col(RANGE), sums=_running_sums(key), order_key=_line_key())
 
 
 def running_by(log: DataFrame, key: str) -> DataFrame:
@@ -103,24 +103,30 @@ def customer_lines(log: DataFrame) -> DataFrame:
     return log.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
 
 
-def with_customer_scan(ranged: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def _customer_scan() -> Scan:
+    sums = {"refund_total_cumsum": F.col("refund_total"), "refund_quantity_cumsum": F.col("refund_quantity")}
+    previous = {"_prev_ts": epoch_seconds(F.col("order_date")), **{f"_prev_{c}": F.col(c) for c in VALUE_COLUMNS}}
+    return Scan("customer_id", _running_sums("customer_id") | sums, previous)
+
+
+def with_customer_scan(ranged: DataFrame) -> DataFrame:
     """One ordered scan per customer adding running sums, refunds and deltas to lines with time ranges.
 
     Adds cumsum_*_by_cust_id, refund_total_cumsum, refund_quantity_cumsum,
     refund_ratio, order_ts, order_ts_plus and the four *_diff columns.
     Expects the refund fields to be present.  The ratio is null where the
-    running total is exactly 0.  `source` is as in `with_running_sums`.
+    running total is exactly 0.
     """
-    ts = epoch_seconds(F.col("order_date"))
-    sums = {f"cumsum_{c}_by_cust_id": F.col(c) for c in VALUE_COLUMNS}
-    sums.update({"refund_total_cumsum": F.col("refund_total"), "refund_quantity_cumsum": F.col("refund_quantity")})
-    previous = {"_prev_ts": ts, "_prev_quantity": F.col("quantity"), "_prev_price": F.col("price"), "_prev_total": F.col("total")}
-    scanned = ordered_scan(
-        ranged, ["customer_id"], LINE_ORDER, F.col(RANGE), sums=sums, previous=previous, order_key=_line_key(), source=source
+    scan = _customer_scan()
+    return _with_deltas(
+        ordered_scan(ranged, [scan.key], LINE_ORDER, F.col(RANGE), sums=scan.sums, previous=scan.previous, order_key=_line_key())
     )
+
+
+def _with_deltas(scanned: DataFrame) -> DataFrame:
     scanned = scanned.withColumns(
         {
-            "order_ts": ts,
+            "order_ts": epoch_seconds(F.col("order_date")),
             "order_ts_plus": purchase_epoch(F.col("order_date"), F.col("total")),
         }
     )
@@ -205,8 +211,8 @@ def enriched_log(log: DataFrame, ranges: int = TIME_RANGES) -> DataFrame:
     """
     lines = with_refund_fields(log)
     ranged = with_time_ranges(lines.where(F.col("order_date").isNotNull()), ranges)
-    summed = with_running_sums(with_running_sums(ranged, "product_id"), "order_id", source=ranged)
-    scanned = with_customer_scan(summed, source=ranged)
+    scans = [*[Scan(key, _running_sums(key)) for key in ("product_id", "order_id")], _customer_scan()]
+    scanned = _with_deltas(ordered_scans(ranged, LINE_ORDER, RANGE, scans, _line_key()))
     scanned = scanned.withColumns({"month": F.month("order_date"), "year_month": year_month_text(F.col("order_date"))})
     undated = lines.where(F.col("order_date").isNull())
     return scanned.unionByName(undated, allowMissingColumns=True).select(*log.columns, *ENRICHED_COLUMNS)

@@ -17,6 +17,7 @@ buckets that follow another one of their key take part in the join.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ def ordered_scan(
     sums: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     order_key: Column | None = None,
-    source: DataFrame | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and previous-row values per key.
@@ -45,10 +45,7 @@ def ordered_scan(
     and get nulls.  `order_key`, one sortable column equivalent to `order`,
     lets the bucket totals use hash aggregation.
 
-    `df` is read once for the rows and once for the totals.  Where `df` is the
-    outcome of another scan, `source` names the rows that went into the first
-    one, so that totals do not repeat the scans before; store those rows first
-    if they are costly to produce.
+    `df` is read once for the rows and once for the totals.
     """
     sums, previous, maxima = dict(sums or {}), dict(previous or {}), dict(maxima or {})
     has_key = F.lit(True)
@@ -68,7 +65,7 @@ def ordered_scan(
         F.row_number().over(in_bucket).alias("_place"),
     )
 
-    totals = (df if source is None else source).where(has_key).withColumn(BUCKET, bucket).groupBy(*keys, BUCKET).agg(
+    totals = df.where(has_key).withColumn(BUCKET, bucket).groupBy(*keys, BUCKET).agg(
         F.count("*").alias("_rows"),
         *[F.sum(expr).alias(f"_total_{name}") for name, expr in sums.items()],
         *[F.max(expr).alias(f"_top_{name}") for name, expr in maxima.items()],
@@ -95,3 +92,58 @@ def ordered_scan(
         value = F.when(F.col("_place") == 1, F.col(f"_prev_{name}")).otherwise(F.col(f"_lag_{name}"))
         out.append(F.when(has_key, value).cast(types[f"_lag_{name}"]).alias(name))
     return within.join(carried, [*keys, BUCKET], "left").select(*out)
+
+
+@dataclass(frozen=True)
+class Scan:
+    """Running sums and previous values wanted along one key, as in `ordered_scan`."""
+
+    key: str
+    sums: Mapping[str, Column]
+    previous: Mapping[str, Column] = field(default_factory=dict)
+
+
+def ordered_scans(df: DataFrame, order: Sequence[str], bucket: str, scans: Sequence[Scan], order_key: Column) -> DataFrame:
+    """What `ordered_scan` adds for each of several keys, with one shuffle of the rows for all.
+
+    `bucket` names a column that is non-decreasing along `order` over all rows,
+    whatever their keys.  All rows of a bucket meet in one task, which sorts them
+    by one key after the other.  The outcome of a key's earlier buckets comes as
+    one more row for each of its buckets, without values in `order`, and so is
+    first there.  `df` is read once for the rows and once for each key's totals.
+    """
+    rows, kinds = df, {}
+    for number, scan in enumerate(scans):
+        totals = df.where(F.col(scan.key).isNotNull()).groupBy(scan.key, bucket).agg(
+            *[F.sum(expr).alias(name) for name, expr in scan.sums.items()],
+            *[F.max_by(expr, order_key).alias(name) for name, expr in scan.previous.items()],
+        )
+        kinds.update(totals.dtypes)
+        buckets = Window.partitionBy(scan.key).orderBy(bucket)
+        earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
+        before = F.struct(
+            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).cast(kinds[name]).alias(name) for name in scan.sums],
+            *[F.lag(name).over(buckets).alias(name) for name in scan.previous],
+        )
+        carried = totals.select(scan.key, bucket, F.row_number().over(buckets).alias("_place"), before.alias(f"_before_{number}"))
+        rows = rows.unionByName(carried.where("_place > 1").drop("_place"), allowMissingColumns=True)
+
+    rows = rows.repartitionByRange(bucket)
+    for number, scan in enumerate(scans):
+        in_bucket = Window.partitionBy(scan.key, bucket).orderBy(*order)
+        so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        is_row, has_key = F.col(f"_before_{number}").isNull(), F.col(scan.key).isNotNull()
+        rows = rows.select(
+            "*",
+            F.first(f"_before_{number}").over(so_far).alias("_earlier"),
+            *[F.sum(F.when(is_row, expr)).over(so_far).alias(name) for name, expr in scan.sums.items()],
+            *[
+                F.lag(F.when(is_row, expr).otherwise(F.col(f"_before_{number}.{name}"))).over(in_bucket).alias(name)
+                for name, expr in scan.previous.items()
+            ],
+        )
+        totals = {name: F.col(name) + F.coalesce(f"_earlier.{name}", F.lit(0).cast(kinds[name])) for name in scan.sums}
+        values = totals | {name: F.col(name) for name in scan.previous}
+        rows = rows.where(is_row).withColumns({name: F.when(has_key, value).cast(kinds[name]) for name, value in values.items()})
+        rows = rows.drop(f"_before_{number}", "_earlier")
+    return rows

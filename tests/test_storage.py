@@ -1,10 +1,12 @@
-"""How intermediates are stored."""
+"""How intermediates are stored, and how lines are laid out for the steps that read them."""
 
 import re
 
 from pyspark.sql import functions as F
 
+from spendcast.operators import lines
 from spendcast.sources.storage import checkpointed
+from tests.helpers import GOLDEN, log_frame
 
 
 def test_checkpoint_reads_only_the_columns_asked_for(spark):
@@ -13,3 +15,11 @@ def test_checkpoint_reads_only_the_columns_asked_for(spark):
     assert kept.schema.names == df.schema.names and kept.count() == 100
     plan = kept.select("a")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"ReadSchema: struct<a:bigint>", plan)
+
+
+def test_enriched_log_shuffles_whole_lines_once(spark):
+    plan = lines.enriched_log(log_frame(spark, GOLDEN))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (\[.*\])", plan)
+    assert len([columns for columns in exchanges if "description#" in columns]) == 1
