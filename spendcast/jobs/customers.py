@@ -133,7 +133,7 @@ def wide_profile(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH)
         spark, data_dir, ["customer_id", "product_id", "order_id", "order_date", "total", "quantity", "price"],
         where=before_month(F.col("order_date"), month),
     ))
-    return profiles.wide_profile(storage.checkpointed(lines.customer_lines(lines.enriched_log(log))))
+    return profiles.wide_profile(storage.checkpointed(lines.enriched_history(log)))
 
 
 def date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def custom_profile(
     )
     history = lines.with_refund_fields(log)
     if not asked.isdisjoint(set(lines.ENRICHED_COLUMNS) - set(history.columns)):
-        history = storage.checkpointed(lines.customer_lines(lines.enriched_log(log)))
+        history = storage.checkpointed(lines.enriched_history(log))
     return profiles.custom_profile(history, aggregates)
 
 

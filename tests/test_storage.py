@@ -23,3 +23,12 @@ def test_enriched_log_shuffles_whole_lines_once(spark):
     )
     exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (\[.*\])", plan)
     assert len([columns for columns in exchanges if "description#" in columns]) == 1
+
+
+def test_lines_of_a_customer_are_together_unless_they_are_many(spark):
+    made = [(i, str(i), "A", 1 if i % 2 else i, "2011-07-04 12:00:00", 1, 1, 1) for i in range(400)]
+    history = lines.enriched_history(log_frame(spark, made + [(1000 + i, "x", "B", 2, "2011-07-05 12:00:00", 1, 1, 1) for i in range(5)]))
+    placed = history.select("customer_id", F.spark_partition_id().alias("part"))
+    parts = placed.groupBy("customer_id").agg(F.countDistinct("part").alias("parts"), F.count("*").alias("lines"))
+    found = {r.customer_id: (r.parts, r.lines) for r in parts.collect()}
+    assert found[2] == (1, 6) and found[1][1] == 200
