@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import lines
 from spendcast.sources.storage import checkpointed
+from spendcast.sources.tables import distinct_lines
 from tests.helpers import GOLDEN, log_frame
 
 
@@ -32,3 +33,11 @@ def test_lines_of_a_customer_are_together_unless_they_are_many(spark):
     parts = placed.groupBy("customer_id").agg(F.countDistinct("part").alias("parts"), F.count("*").alias("lines"))
     found = {r.customer_id: (r.parts, r.lines) for r in parts.collect()}
     assert found[2] == (1, 6) and found[1][1] == 200
+
+
+def test_copies_are_collapsed_after_lines_are_dealt_by_number(spark):
+    log = log_frame(spark, GOLDEN + GOLDEN[:3])
+    distinct = distinct_lines(log)
+    assert distinct.count() == len(GOLDEN)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(line_id#\d+L, \d+\)", plan)) == plan.count("Exchange") == 1
