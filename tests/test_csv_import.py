@@ -10,6 +10,7 @@ import pytest
 
 from spendcast.jobs import lines
 from spendcast.sources.csv_records import read_records
+from spendcast.sources.tables import read_csv_export
 
 
 @pytest.fixture
@@ -74,3 +75,12 @@ def test_unreadable_records_are_set_aside(spark, tmp_path, split_bytes):
     rejected = spark.read.schema("row_index long, record string").option("recursiveFileLookup", "true").parquet(f"{out}/rejected").collect()
     assert sorted(tuple(r) for r in rejected) == [
         (1, "2,,n/a,2011-03-27T02:30:00,1.50,"), (3, "4,too,few"), (4, "5,x,1,soon,1.50,"), (6, "7,x,1,2011-12-01T00:00:00,0.10,e,more")]
+
+
+def test_readable_records_are_stored_without_their_text(spark, tmp_path):
+    # made up for the test: the second record has an unreadable quantity
+    (tmp_path / "log.csv").write_text("order_id,quantity\n1,5\n2,n/a\n3,7\n")
+    readable, others = read_csv_export(spark, str(tmp_path / "log.csv"))
+    assert sorted(r.row_index for r in readable.collect()) == [0, 2]
+    kept = spark.read.parquet(*readable.inputFiles(), *others.inputFiles()).distinct()
+    assert [r.record for r in kept.where("record IS NOT NULL").collect()] == ["2,n/a"]
