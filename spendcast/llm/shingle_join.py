@@ -1,12 +1,12 @@
 """Near-duplicate texts by Jaccard similarity of their word shingles.
 
-The join never compares all pairs.  A text's shingles are XOR-hashed into a
-parity sketch of 64-bit blocks: a shingle flips one bit of one block, so shingles
-that two texts share cancel out and the sketches' Hamming distance is at most the
-size of the sets' symmetric difference.  Texts of similar size that reach the
-similarity differ in at most `d` shingles.  With `d + 1` blocks at least one block
-is then equal in both (pigeonhole), so equal blocks name all pairs that can link.
-Sets of a size band and the next share one number of blocks.
+The join never compares all pairs.  A text's shingles are dealt into blocks by
+their hashes, and a block's value is the XOR of the 64-bit hashes in it.  A shingle
+that only one of two texts has changes one block.  Texts of similar size that reach
+the similarity differ in at most `d` shingles.  With `d + 1` blocks at least one
+block is then equal in both (pigeonhole), so equal blocks name all pairs that can
+link.  Texts without common shingles have no equal blocks, however many texts there
+are.  Sets of a size band and the next share one number of blocks.
 
 Equal blocks only tie texts into candidate groups.  Every group is then verified
 exactly, in parts of bounded size, and reports just enough links to hold its
@@ -69,7 +69,7 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue
         block = (shingles >> np.uint64(32)) % np.uint64(blocks)
         bits = np.zeros(blocks, dtype=np.uint64)
-        np.bitwise_xor.at(bits, block.astype(np.int64), np.uint64(1) << (shingles & np.uint64(63)))
+        np.bitwise_xor.at(bits, block.astype(np.int64), shingles)
         counts = np.bincount(block.astype(np.int64), minlength=blocks)
         single = mixed(bits ^ mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(number << 40)))
         if blocks > PAIRED_BLOCKS:

@@ -59,6 +59,14 @@ def test_less_similar_sets_very_likely_share_a_key(size):
     assert met >= 392
 
 
+@pytest.mark.parametrize("keys_of", [lambda s: block_keys(s, 90)])
+def test_unrelated_sets_share_no_key(keys_of):
+    """Chance ties would join most texts of a large corpus into one group to compare."""
+    rng = np.random.default_rng(5)
+    keys = [np.unique(keys_of(np.unique(rng.integers(0, 1 << 63, 300, dtype=np.uint64)))) for _ in range(3000)]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
 def test_shortened_texts_link(spark):
     """Made-up texts and their first six sevenths, whose sizes alone keep them below nine tenths."""
     texts = {i: [f"t{i}w{j}" for j in range(30 + 13 * i)] for i in range(40)}
