@@ -107,7 +107,7 @@ def likely_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         used = block < LIKELY_BLOCKS
         dealt, block = dealt[used], block[used].astype(np.int64)
         bits = np.zeros(LIKELY_BLOCKS, dtype=np.uint64)
-        np.bitwise_xor.at(bits, block, np.uint64(1) << (dealt & np.uint64(63)))
+        np.bitwise_xor.at(bits, block, dealt)
         names = np.arange(LIKELY_BLOCKS, dtype=np.uint64) + np.uint64((number << 40) + (1 << 32))
         keys.append(mixed(bits ^ mixed(names))[np.bincount(block, minlength=LIKELY_BLOCKS) >= LIKELY_LEAST])
     return np.concatenate(keys)

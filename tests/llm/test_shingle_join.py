@@ -59,7 +59,7 @@ def test_less_similar_sets_very_likely_share_a_key(size):
     assert met >= 392
 
 
-@pytest.mark.parametrize("keys_of", [lambda s: block_keys(s, 90)])
+@pytest.mark.parametrize("keys_of", [lambda s: block_keys(s, 90), lambda s: likely_keys(s, 80)])
 def test_unrelated_sets_share_no_key(keys_of):
     """Chance ties would join most texts of a large corpus into one group to compare."""
     rng = np.random.default_rng(5)
