@@ -22,6 +22,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendcast.sources.storage import checkpointed
+
 BUCKET = "_scan_bucket"
 
 
@@ -110,7 +112,9 @@ def ordered_scans(df: DataFrame, order: Sequence[str], bucket: str, scans: Seque
     whatever their keys.  All rows of a bucket meet in one task, which sorts them
     by one key after the other.  The outcome of a key's earlier buckets comes as
     one more row for each of its buckets, without values in `order`, and so is
-    first there.  `df` is read once for the rows and once for each key's totals.
+    first there.  `df` is read once for the rows and once for each key's totals,
+    which are stored one key after the other, so that their shuffles never lie on
+    disk together with that of the rows.
     """
     rows, kinds = df, {}
     for number, scan in enumerate(scans):
@@ -126,7 +130,7 @@ def ordered_scans(df: DataFrame, order: Sequence[str], bucket: str, scans: Seque
             *[F.lag(name).over(buckets).alias(name) for name in scan.previous],
         )
         carried = totals.select(scan.key, bucket, F.row_number().over(buckets).alias("_place"), before.alias(f"_before_{number}"))
-        rows = rows.unionByName(carried.where("_place > 1").drop("_place"), allowMissingColumns=True)
+        rows = rows.unionByName(checkpointed(carried.where("_place > 1").drop("_place")), allowMissingColumns=True)
 
     rows = rows.repartitionByRange(bucket)
     for number, scan in enumerate(scans):

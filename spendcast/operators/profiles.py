@@ -268,7 +268,7 @@ def wide_profile(enriched: DataFrame) -> DataFrame:
                 distinct_cols.append(col)
             else:
                 aggs.append(statistic(stat, x).alias(name))
-    out = enriched.groupBy("customer_id").agg(*aggs)
+    out = with_customer(enriched).groupBy("customer_id").agg(*aggs)
     for col in distinct_cols:
         counts = distinct_count(enriched, col).withColumn(f"{col}_nunique", F.col(f"{col}_nunique").cast("double"))
         out = out.join(counts, "customer_id", "left")

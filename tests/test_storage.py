@@ -41,3 +41,9 @@ def test_copies_are_collapsed_after_lines_are_dealt_by_number(spark):
     assert distinct.count() == len(GOLDEN)
     plan = distinct._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(line_id#\d+L, \d+\)", plan)) == plan.count("Exchange") == 1
+
+
+def test_totals_of_ordered_scans_are_stored_before_the_rows_are_shuffled(spark):
+    log = log_frame(spark, GOLDEN)
+    plan = lines.enriched_log(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
