@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.sources.storage import run_version
-from spendcast.sources.tables import LOG_COLUMNS, ORDER_LINES_SCHEMA
+from spendcast.sources.tables import LOG_COLUMNS, ORDER_LINES_SCHEMA, dealt_by_line
 
 NO_MONTH = "none"
 
@@ -64,7 +64,7 @@ def read_committed(spark: SparkSession, table: str, schema) -> DataFrame:
 def accepted_lines(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Lines of a micro-batch not accepted by an earlier batch, one row per line_id."""
     spark = batch.sparkSession
-    lines = order_month(batch.dropDuplicates(["line_id"]))
+    lines = order_month(dealt_by_line(batch).dropDuplicates(["line_id"]))
     # The batch's order months: at most one per month of history.
     months = [r.order_month for r in lines.select("order_month").distinct().collect()]
     earlier = (

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from spendcast.operators import lines
+from spendcast.sources import tables
 from spendcast.sources.storage import checkpointed
 from spendcast.sources.tables import distinct_lines
 from tests.helpers import GOLDEN, log_frame
@@ -43,6 +44,13 @@ def test_copies_are_collapsed_after_lines_are_dealt_by_number(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(line_id#\d+L, \d+\)", plan)) == plan.count("Exchange") == 1
 
 
+def test_no_task_compares_more_lines_in_a_longer_log(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_LINES", 50)
+    log = log_frame(spark, [(i, "o", "A", 1, "2011-07-04 12:00:00", 1, 1, 1) for i in range(2000)] * 2)
+    sizes = distinct_lines(log).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == 2000 and sizes[1] <= 60
+
+
 def test_totals_of_ordered_scans_are_stored_before_the_rows_are_shuffled(spark):
     log = log_frame(spark, GOLDEN)
     plan = lines.enriched_log(log)._jdf.queryExecution().optimizedPlan().toString()
