@@ -133,7 +133,7 @@ def wide_profile(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH)
         spark, data_dir, ["customer_id", "product_id", "order_id", "order_date", "total", "quantity", "price"],
         where=before_month(F.col("order_date"), month),
     ))
-    return profiles.wide_profile(storage.checkpointed(lines.enriched_history(log)))
+    return profiles.wide_profile(storage.checkpointed(lines.enriched_history(log, profiles.wide_columns())))
 
 
 def date_extent(spark: SparkSession, data_dir: str) -> DataFrame:

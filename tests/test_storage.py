@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from spendcast.operators import lines
+from spendcast.operators import lines, profiles
 from spendcast.sources import tables
 from spendcast.sources.storage import checkpointed
 from spendcast.sources.tables import distinct_lines
@@ -55,3 +55,11 @@ def test_totals_of_ordered_scans_are_stored_before_the_rows_are_shuffled(spark):
     log = log_frame(spark, GOLDEN)
     plan = lines.enriched_log(log)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_lines_for_the_wide_profile_carry_no_wide_decimals(spark):
+    log = log_frame(spark, GOLDEN)
+    history = lines.enriched_history(log, profiles.wide_columns())
+    assert not [name for name, kind in history.dtypes if kind.startswith("decimal")]
+    rows = lambda enriched: sorted(map(repr, profiles.wide_profile(enriched).collect()))
+    assert rows(history) == rows(lines.enriched_history(log))
