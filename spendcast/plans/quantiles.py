@@ -18,6 +18,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,20 @@ def _wanted_ranks(n: int, probs: Sequence[float]) -> list[int]:
     return sorted(ranks)
 
 
+def _covers(sought: Mapping[str, np.ndarray]):
+    """Whether a value's ranks, from `first` to before `upto`, include one of those `sought` in its column, in rising order."""
+
+    @F.pandas_udf("boolean")
+    def covers(col: pd.Series, first: pd.Series, upto: pd.Series) -> pd.Series:
+        found = np.zeros(len(col), dtype=bool)
+        for name, own in col.groupby(col).indices.items():
+            low, high = (np.searchsorted(sought[name], ends.to_numpy()[own]) for ends in (first, upto))
+            found[own] = low < high
+        return pd.Series(found)
+
+    return covers
+
+
 def order_statistics(df: DataFrame, ranks: Mapping[str, Sequence[int]], ranges: int = RANGES) -> dict[str, dict[int, float]]:
     """Exact values at 0-based ranks of each column's sorted non-null values."""
     columns = [c for c in ranks if ranks[c]]
@@ -65,15 +81,14 @@ def order_statistics(df: DataFrame, ranks: Mapping[str, Sequence[int]], ranges:
     ).select("s.col", "s.x", "s.b").where(F.col("x").isNotNull())
     counts = stacked.groupBy("col", "b", "x").agg(F.count(F.lit(1)).alias("n"))
     scanned = ordered_scan(counts, ["col"], ["x"], F.col("b"), sums={"upto": F.col("n")})
-    wanted = F.create_map(*[item for c in columns for item in (F.lit(c), F.array(*[F.lit(int(r)) for r in ranks[c]]))])
-    first_rank = F.col("upto") - F.col("n")
-    hit = F.exists(F.element_at(wanted, F.col("col")), lambda r: (r >= first_rank) & (r < F.col("upto")))
-    rows = scanned.where(hit).select("col", "x", first_rank.alias("first"), "upto").collect()
+    first_rank = (F.col("upto") - F.col("n")).alias("first")
+    placed = scanned.select("col", "x", first_rank, "upto")
+    sought = {c: np.unique(ranks[c]) for c in columns}
+    rows = placed.where(_covers(sought)("col", "first", "upto")).collect()
     out: dict[str, dict[int, float]] = {c: {} for c in ranks}
     for row in rows:
-        for r in ranks[row.col]:
-            if row.first <= r < row.upto:
-                out[row.col][r] = float(row.x)
+        low, high = np.searchsorted(sought[row.col], [row.first, row.upto])
+        out[row.col].update((r, float(row.x)) for r in sought[row.col][low:high].tolist())
     return out
 
 

@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from spendcast.jobs.common import append_runs, job_output
 from spendcast.operators import lines, quality
 from spendcast.plans import models
 from spendcast.plans.preprocess import quantile_scale, shared_vocabulary
+from spendcast.plans.quantiles import order_statistics
 from spendcast.sources.tables import read_log
 from spendcast.streaming import ingest
 from tests.helpers import log_frame
@@ -87,3 +89,11 @@ def test_vocabulary_codes_follow_text_order(spark):
     values = [f"{year}-{month:02d}" for year in range(2009, 2012) for month in range(1, 13)]
     frames = [spark.createDataFrame([(v,) for v in some], "m string") for some in (values[::2] + [None], values[1::2])]
     assert {r.value: r.code for r in shared_vocabulary(*frames, "m").collect()} == {v: i for i, v in enumerate(values)}
+
+
+def test_many_wanted_ranks_cost_no_more_than_looking_them_up(spark):
+    train = spark.range(20_000).select((F.col("id") * 7 % 20_000).cast("double").alias("x"))
+    begin = time.process_time()
+    found = order_statistics(train, {"x": range(20_000)})
+    assert found["x"] == {rank: float(rank) for rank in range(20_000)}
+    assert time.process_time() - begin < 10
