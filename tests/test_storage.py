@@ -63,3 +63,10 @@ def test_lines_for_the_wide_profile_carry_no_wide_decimals(spark):
     assert not [name for name, kind in history.dtypes if kind.startswith("decimal")]
     rows = lambda enriched: sorted(map(repr, profiles.wide_profile(enriched).collect()))
     assert rows(history) == rows(lines.enriched_history(log))
+
+
+def test_small_partitions_of_lines_are_not_merged_past_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_LINES", 600)
+    log = log_frame(spark, [(i, "o", "A", 1, "2011-07-04 12:00:00", 1, 1, 1) for i in range(2000)] * 2)
+    sizes = distinct_lines(log).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert sizes[0] == 2000 and sizes[1] <= 600
