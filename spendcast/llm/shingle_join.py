@@ -8,6 +8,10 @@ block is then equal in both (pigeonhole), so equal blocks name all pairs that ca
 link.  Texts without common shingles have no equal blocks, however many texts there
 are.  Sets of a size band and the next share one number of blocks.
 
+Where a lower similarity is wanted, such blocks would hold too few shingles to tell
+texts apart.  There, coarser blocks find most links, and the rarest shingles of each
+text the rest: two texts that are alike share one of these at least.
+
 Equal blocks only tie texts into candidate groups.  Every group is then verified
 exactly, in parts of bounded size, and reports just enough links to hold its
 connected texts together.
@@ -41,6 +45,13 @@ PART_SHINGLES = 1 << 21
 #: Bits of the sketches that sort out most pairs of a group before their sets are compared.
 GROUP_SKETCH_BITS = 1 << 12
 
+#: Cells in which shingles are counted to tell frequent ones from rare ones, and the parts they are added up in.
+COUNT_CELLS, COUNT_PARTS = 1 << 20, 64
+#: Bits of the sketches that sort out most pairs of texts that share a rare shingle.
+PAIR_SKETCH_BITS = 1 << 10
+#: Texts with the same rare shingle are compared as a group if there are more than this.
+PAIRED_TEXTS = 256
+
 
 def size_band(size: int, percent: int) -> tuple[int, int, int]:
     """The band of a set size: its number and the first sizes of the two bands after it."""
@@ -165,6 +176,93 @@ def _first_holders(sketched: DataFrame) -> DataFrame:
     return held.select("id", F.first("id").over(by_key).alias("holder"), "about").where("holder <> id or about is not null")
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(32)).astype(np.int64) % COUNT_CELLS
+
+
+def _frequency(docs: DataFrame, words: int) -> np.ndarray:
+    """For each cell, the binary digits of the number of its shingles in all texts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNT_CELLS, dtype=np.int64)
+        for batch in batches:
+            counts += np.bincount(_cells(np.concatenate([*_shingle_sets(batch["text"], words), np.zeros(0, np.uint64)])), minlength=COUNT_CELLS)
+        yield pd.DataFrame({"part": range(COUNT_PARTS), "counts": [part.tobytes() for part in np.split(counts, COUNT_PARTS)]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"], batch["counts"]):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, dtype=np.int64)
+        digits = [np.frexp(total.astype(float))[1].astype(np.uint8).tobytes() for total in totals.values()]
+        yield pd.DataFrame({"part": list(totals), "digits": digits})
+
+    counted = docs.select("text").mapInPandas(count, "part int, counts binary").repartition("part")
+    found = {r.part: r.digits for r in counted.mapInPandas(add, "part int, digits binary").collect()}
+    return np.frombuffer(b"".join(found[part] for part in sorted(found)) or bytes(COUNT_CELLS), dtype=np.uint8)
+
+
+def rare_shingles(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set: two sets share one of theirs at least if their similarity reaches `percent`.
+
+    Alike sets have at least `percent` in a hundred of either one in common.  So each
+    has one of the common shingles among the rest and one more, and the rarest common
+    one is among them in both.
+    """
+    count = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    return shingles[np.lexsort((shingles, frequency[_cells(shingles)]))[:count]] if len(shingles) else shingles
+
+
+def _groups_by_rare_shingles(docs: DataFrame, firsts: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """`id`, `size` and `group` of texts that may link although nothing has connected them yet.
+
+    `firsts` holds `id`, `size` and `component`, one text for each different set.
+    """
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequency(docs, words))
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = list(_shingle_sets(batch["text"], words))
+            odd = [np.bincount((s % np.uint64(PAIR_SKETCH_BITS)).astype(np.int64), minlength=PAIR_SKETCH_BITS) & 1 for s in sets]
+            yield pd.DataFrame(
+                {
+                    "id": batch["id"],
+                    "keys": [rare_shingles(s, frequency.value, percent).view(np.int64) for s in sets],
+                    "sketch": [np.packbits(o).view(np.int64) for o in odd],
+                }
+            )
+
+    chosen = scratch.store(docs.mapInPandas(choose, "id long, keys array<long>, sketch array<long>").join(firsts, "id"), "rare")
+    by_key = Window.partitionBy("key")
+    keyed = chosen.select("id", "size", "component", F.explode("keys").alias("key")).select(
+        "*", (F.min("component").over(by_key) < F.max("component").over(by_key)).alias("open"), F.count(F.lit(1)).over(by_key).alias("texts")
+    )
+    met = scratch.store(keyed.where("open").drop("open"), "met")
+
+    few = met.where(F.col("texts") <= PAIRED_TEXTS)
+    sides = [few.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "component")]) for side in "ab"]
+    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    pairs = sides[0].join(sides[1], "key").where((F.col("component_a") < F.col("component_b")) & alike).drop("key", "component_a", "component_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(chosen.select(F.col("id").alias(f"id_{side}"), F.col("sketch").alias(f"sketch_{side}")), f"id_{side}")
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
+    near = scratch.store(pairs.where(differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)), "near")
+
+    named = F.xxhash64("id_a").alias("group")
+    ends = [near.select(F.col(f"id_{side}").alias("id"), F.col(f"size_{side}").alias("size"), named) for side in "ab"]
+    many = met.where(F.col("texts") > PAIRED_TEXTS).select("id", "size", F.col("key").alias("group"))
+    return ends[0].union(ends[1]).union(many).distinct()
+
+
+def _links_within(firsts: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Exact links inside the groups of `firsts` (`id`, `size`, `group`), large ones compared in parts."""
+    totals = firsts.groupBy("group").agg(F.count(F.lit(1)).alias("texts"), F.ceil(F.sum("size") * 2 / PART_SHINGLES).alias("parts"))
+    parted = firsts.join(totals.where("texts > 1"), "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")))
+    pairs = parted.select("group", "id", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("with"))
+    placed = pairs.select("group", "id", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"))
+    return _verified_links(placed.join(docs, "id"), words, percent)
+
+
 def _verified_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Exact links inside groups, as forests that keep linked texts connected.
 
@@ -215,11 +313,10 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
     key are left out.  `df` should give its rows in the same order when a lost task
     runs again, as files and sorted partitions do.
 
-    No link of similarity `certain` / 100 or more is missed.  Down to `percent` two
-    texts are compared if they, or others between them, have an equal block of a
-    second, coarser kind: about one pair in a hundred is missed at `percent` itself,
-    none in a thousand from a few hundredths above.  `certain` should not be below
-    90: its blocks would hold too few shingles to tell texts apart.
+    No link is missed.  Blocks alone find those of similarity `certain` / 100 or more,
+    and nearly all down to `percent`; the texts' rarest shingles then lead to what is
+    left.  `certain` should not be below 90: its blocks would hold too few shingles to
+    tell texts apart.
     """
     docs = in_small_batches(df).select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
     scratch = Scratch(df.sparkSession)
@@ -236,13 +333,17 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", words: int = 5, p
 
     # one text of each class goes on, if its group holds another class
     firsts = classes.where("id = class").join(groups, F.col("id") == F.col("node")).select("id", "size", F.col("component").alias("group"))
-    totals = firsts.groupBy("group").agg(F.count(F.lit(1)).alias("texts"), F.ceil(F.sum("size") * 2 / PART_SHINGLES).alias("parts"))
-    parted = firsts.join(totals.where("texts > 1"), "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")))
-    pairs = parted.select("group", "id", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("with"))
-    placed = pairs.select("group", "id", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"))
-    links = _verified_links(placed.join(docs, "id"), words, percent)
+    links = _links_within(firsts, docs, words, percent)
+    if percent < certain:
+        links = scratch.store(links, "links")
+        joined = connected_components(links)
+        apart = classes.where("id = class and size > 0").join(joined, F.col("id") == F.col("node"), "left")
+        apart = apart.select("id", "size", F.coalesce("component", "id").alias("component"))
+        groups = scratch.store(_groups_by_rare_shingles(docs, apart, words, percent, scratch), "groups")
+        links = links.union(_links_within(groups, docs, words, percent))
 
     linked = connected_components(links)
+    scratch.remove()
     return (
         classes.join(linked, F.col("class") == F.col("node"), "left")
         .select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "class", "id").alias("component_id"))

@@ -6,7 +6,7 @@ import pytest
 
 from spendcast.llm import shingle_join
 from spendcast.llm.common import WORD_PATTERN
-from spendcast.llm.shingle_join import block_keys, document_groups, likely_keys, similar_texts
+from spendcast.llm.shingle_join import block_keys, document_groups, likely_keys, rare_shingles, similar_texts
 
 
 def brute_force(rows, words, percent):
@@ -67,6 +67,31 @@ def test_unrelated_sets_share_no_key(keys_of):
     assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
 
 
+@pytest.mark.parametrize("paired", [256, 1])
+def test_no_link_at_the_threshold_is_missed(spark, monkeypatch, paired):
+    """Made-up texts and their first four fifths; no block is equal in both, only the rarest shingles are."""
+    monkeypatch.setattr(shingle_join, "PAIRED_TEXTS", paired)
+    monkeypatch.setattr(shingle_join, "likely_keys", lambda shingles, percent: shingles[:0])
+    common = [f"c{i}" for i in range(30)]
+    texts = {i: [f"t{i}w{j}" for j in range(64 + 10 * i)] + common for i in range(30)}
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    rows += [(100 + i, " ".join(words[: (len(words) - 4) * 4 // 5 + 4 + (len(words) % 5 != 4)])) for i, words in texts.items()]
+    rows += [(300, None), (301, ""), (302, "one"), (303, "ONE")]
+    result = similar_texts(spark.createDataFrame(rows, "key long, text string"), "key").collect()
+    assert {r.key: (r.n_shingles, r.component_id) for r in result} == brute_force(rows, 5, 80)
+    assert sum(r.key - r.component_id == 100 for r in result) == 30
+
+
+def test_alike_sets_share_a_rare_shingle():
+    rng = np.random.default_rng(8)
+    frequency = rng.integers(0, 9, shingle_join.COUNT_CELLS).astype(np.uint8)
+    for size in [1, 2, 5, 9, 10, 44, 45, 300] * 40:
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        own = size // 9 if rng.random() < 0.5 else 0
+        other = np.concatenate([base[own or size // 5 :], rng.integers(0, 1 << 63, own, dtype=np.uint64)])
+        assert len(np.intersect1d(*(rare_shingles(np.unique(s), frequency, 80) for s in (base, other))))
+
+
 def test_shortened_texts_link(spark):
     """Made-up texts and their first six sevenths, whose sizes alone keep them below nine tenths."""
     texts = {i: [f"t{i}w{j}" for j in range(30 + 13 * i)] for i in range(40)}
